@@ -309,3 +309,45 @@ def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = {name: getattr(t, name) for name in
               ("vehicles", "drivers", "trips", "vehicle_events", "telemetry", "csv_drops")}
     return quality.table_counts(tables)
+
+
+# CSV deliveries ----------------------------------------------------------------
+
+def _ingested_store(spark: SparkSession, t: FleetTables) -> str:
+    from haulage.plans import ingest
+
+    store = config.new_run_dir(spark, "csv_drops")
+    ingest.ingest_batch(spark, t.csv_drops, store)
+    return store
+
+
+def _base_tables(t: FleetTables) -> dict[str, DataFrame]:
+    return {
+        "vehicles": t.vehicles,
+        "drivers": t.drivers,
+        "trips": _trips(t),
+        "vehicle_events": feeds.latest_rows(t.vehicle_events),
+    }
+
+
+def ingest_csv_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse every delivered CSV line; writes typed rows and the quarantine."""
+    from haulage.plans import ingest
+
+    return ingest.committed_lines(spark, _ingested_store(spark, _t(spark, tables_dir)))
+
+
+def rejected_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered CSV lines that failed parsing, with the first failed check."""
+    from haulage.plans import ingest
+
+    return ingest.quarantine(spark, _ingested_store(spark, _t(spark, tables_dir)))
+
+
+def apply_csv_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge accepted CSV lines into the fleet tables as whole-row upserts."""
+    from haulage.plans import ingest
+
+    t = _t(spark, tables_dir)
+    store = _ingested_store(spark, t)
+    return ingest.apply_batches(spark, store, _base_tables(t))

@@ -23,6 +23,14 @@ def _latest_by(df: DataFrame, key: str, order: str, columns: list[str]) -> list:
     return [F.max_by(F.struct(*value_cols), F.col(order)).alias("_latest")], value_cols
 
 
+def latest_rows(df: DataFrame, key: str = "id", order: str = "received_at") -> DataFrame:
+    """One row per ``key``: the row with the greatest ``order`` (copies are identical)."""
+    aggs, value_cols = _latest_by(df, key, order, df.columns)
+    return df.groupBy(key).agg(*aggs).select(
+        key, *[F.col(f"_latest.{c}").alias(c) for c in value_cols]
+    )
+
+
 def current_trips(trips: DataFrame, with_versions: bool = False) -> DataFrame:
     """One row per trip id: the version with the latest ``received_at``.
 
