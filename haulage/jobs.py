@@ -351,3 +351,89 @@ def apply_csv_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     store = _ingested_store(spark, t)
     return ingest.apply_batches(spark, store, _base_tables(t))
+
+
+# Loads, tiers and round trips ---------------------------------------------------
+
+def _load_tables(t: FleetTables) -> dict[str, DataFrame]:
+    return {
+        "vehicles": t.vehicles,
+        "drivers": t.drivers,
+        "trips": _trips(t),
+        "vehicle_events": feeds.latest_rows(t.vehicle_events),
+    }
+
+
+def load_fleet_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checked full-refresh load of the four tables, published together or not at all."""
+    from haulage.plans import load
+
+    root = config.new_run_dir(spark, "fleet_snapshot")
+    return load.load_fleet_snapshot(spark, _load_tables(_t(spark, tables_dir)), root)
+
+
+def build_warehouse_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the warehouse tables and publish the three views."""
+    from haulage.plans import tiers
+
+    t = _t(spark, tables_dir)
+    tables = {"vehicles": t.vehicles, "drivers": t.drivers, "trips": _trips(t)}
+    return tiers.build_warehouse_tier(spark, tables, config.new_run_dir(spark, "warehouse"))
+
+
+def build_document_tier(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Rebuild the status, alert and dashboard collections."""
+    from haulage.plans import tiers
+
+    t = _t(spark, tables_dir)
+    return tiers.build_document_tier(
+        spark, t.vehicles, t.drivers, _trips(t), _events(t), t.telemetry,
+        config.new_run_dir(spark, "documents"), as_of,
+    )
+
+
+def csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the four tables as source-format CSV and read them back."""
+    from haulage.plans import round_trips
+
+    return round_trips.csv_round_trip(
+        spark, _load_tables(_t(spark, tables_dir)), config.new_run_dir(spark, "csv")
+    )
+
+
+def jdbc_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create typed relational tables, insert parents first, read back in parallel."""
+    from haulage.plans import round_trips
+
+    return round_trips.jdbc_round_trip(spark, _load_tables(_t(spark, tables_dir)))
+
+
+def document_round_trip(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Write the status documents as a keyed collection and scan them back."""
+    from haulage.plans import round_trips
+
+    return round_trips.document_round_trip(
+        _docs(_t(spark, tables_dir), as_of), config.new_run_dir(spark, "status_documents")
+    )
+
+
+def fleet_dashboard_refresh(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Rebuild all data behind the dashboard."""
+    from haulage.plans import refresh
+
+    t = _t(spark, tables_dir)
+    return refresh.fleet_dashboard_refresh(
+        spark, t.vehicles, t.drivers, _trips(t), _events(t), t.telemetry,
+        config.new_run_dir(spark, "dashboard"), as_of,
+    )
+
+
+def nightly_refresh(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Ingest, merge, validated load, warehouse and document rebuild for one night."""
+    from haulage.plans import refresh
+
+    t = _t(spark, tables_dir)
+    return refresh.nightly_refresh(
+        spark, t.csv_drops, t.vehicles, t.drivers, t.trips, t.vehicle_events, t.telemetry,
+        config.new_run_dir(spark, "nightly"), as_of,
+    )

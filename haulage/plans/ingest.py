@@ -6,7 +6,8 @@ Store layout under ``store_dir``::
     batches/<batch>/quarantine/    rejected lines with file, line and reason
     batches/<batch>/typed/<table>/ accepted lines as typed rows
     batches/<batch>/lines/         per-line outcome; written last, it commits the batch
-    tables/<version>/<table>/      merged tables, one new version per apply
+    tables/<version>/<table>/      merged tables, one new version per apply,
+                                   made current by a marker under tables/_published
 
 A file whose lines appear in a committed batch is never parsed again, so a
 re-run after a stop resumes with the files not yet committed. A batch that
@@ -18,10 +19,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from haulage import schemas
 from haulage.operators import csv_drops
+from haulage.sources import versions
 
 PARSED_SCHEMA = (
     "file_path string, line_no bigint, line string, arrived_at timestamp_ntz, "
@@ -33,61 +34,51 @@ LINES_SCHEMA = (
 )
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+def _committed_batches(spark: SparkSession, store_dir: str) -> list[str]:
+    """Batch folders whose ``lines`` table was completely written."""
+    markers = versions.glob(spark, f"{store_dir}/batches/*/lines/_SUCCESS")
+    return [m.rsplit("/lines/_SUCCESS", 1)[0] for m in markers]
+
+
+def _read_batches(spark: SparkSession, store_dir: str, part: str, schema: str) -> DataFrame:
+    paths = [f"{b}/{part}" for b in _committed_batches(spark, store_dir)]
+    if not paths:
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def committed_lines(spark: SparkSession, store_dir: str) -> DataFrame:
     """Per-line outcomes of every committed batch."""
-    return _read_or_empty(spark, f"{store_dir}/batches/*/lines", LINES_SCHEMA)
+    return _read_batches(spark, store_dir, "lines", LINES_SCHEMA)
 
 
 def committed_parsed(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Classified lines of every committed batch (uncommitted ones left out)."""
-    parsed = _read_or_empty(spark, f"{store_dir}/batches/*/parsed", PARSED_SCHEMA)
-    files = committed_lines(spark, store_dir).select("file_path").distinct()
-    return parsed.join(files, "file_path", "left_semi")
+    """Classified lines of every committed batch (interrupted ones left out)."""
+    return _read_batches(spark, store_dir, "parsed", PARSED_SCHEMA)
 
 
-def ingest_batch(
-    spark: SparkSession, drops: DataFrame, store_dir: str, batch: str | None = None
-) -> bool:
+def ingest_batch(spark: SparkSession, drops: DataFrame, store_dir: str) -> bool:
     """Parse the files of ``drops`` not yet committed into one new batch.
 
-    Returns whether anything was written. ``batch`` names the batch folder
-    (a streaming micro-batch passes its id, so a replay finds it committed).
+    Returns whether anything was written. Every attempt writes into a folder
+    of its own, so an interrupted attempt never mixes with a later one.
     """
-    batch = batch or uuid.uuid4().hex
-    batch_dir = f"{store_dir}/batches/{batch}"
-    if _exists(spark, f"{batch_dir}/lines/_SUCCESS"):
-        return False
+    batch_dir = f"{store_dir}/batches/{versions.new_version('').lstrip('/')}"
     done = committed_lines(spark, store_dir).select("file_path").distinct()
     new = drops.join(done, "file_path", "left_anti")
     if new.isEmpty():
         return False
     # Writing the parsed lines once cuts the lineage: every later output
     # reads this table, and a lost executor does not re-parse the delivery.
-    csv_drops.parse_lines(new).write.mode("overwrite").parquet(f"{batch_dir}/parsed")
+    csv_drops.parse_lines(new).write.parquet(f"{batch_dir}/parsed")
     parsed = spark.read.schema(PARSED_SCHEMA).parquet(f"{batch_dir}/parsed")
-    csv_drops.rejected_lines(parsed).write.mode("overwrite").parquet(f"{batch_dir}/quarantine")
+    csv_drops.rejected_lines(parsed).write.parquet(f"{batch_dir}/quarantine")
     for table in schemas.CSV_FILES:
-        csv_drops.typed_rows(parsed, table).write.mode("overwrite").parquet(
-            f"{batch_dir}/typed/{table}"
-        )
-    csv_drops.line_results(parsed).write.mode("overwrite").parquet(f"{batch_dir}/lines")
+        csv_drops.typed_rows(parsed, table).write.parquet(f"{batch_dir}/typed/{table}")
+    csv_drops.line_results(parsed).write.parquet(f"{batch_dir}/lines")
     return True
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def quarantine(spark: SparkSession, store_dir: str) -> DataFrame:
     """Rejected lines of all committed batches."""
     return csv_drops.rejected_lines(committed_parsed(spark, store_dir))
@@ -107,15 +98,10 @@ def apply_batches(
     winners = csv_drops.winning_lines(parsed)
     actions = csv_drops.upsert_actions(winners, base)
     if write:
-        version = f"{store_dir}/tables/{uuid.uuid4().hex}"
+        version = versions.new_version(f"{store_dir}/tables")
         for table, df in base.items():
-            csv_drops.merged_table(df, parsed, winners, table).write.mode("overwrite").parquet(
-                f"{version}/{table}"
-            )
-        # The marker names the newest complete version for readers.
-        spark.createDataFrame([(version,)], "version string").write.mode("overwrite").json(
-            f"{store_dir}/tables/_latest"
-        )
+            csv_drops.merged_table(df, parsed, winners, table).write.parquet(f"{version}/{table}")
+        versions.publish(spark, f"{store_dir}/tables", version)
     return actions.select(
         "table_name", "record_id", "action", "file_path", "line_no"
     )
@@ -123,7 +109,7 @@ def apply_batches(
 
 def latest_tables(spark: SparkSession, store_dir: str) -> dict[str, DataFrame]:
     """The newest merged version of each table."""
-    version = spark.read.json(f"{store_dir}/tables/_latest").first()["version"]
+    version = versions.current(spark, f"{store_dir}/tables")
     return {
         table: spark.read.schema(schemas.TABLES[table]).parquet(f"{version}/{table}")
         for table in schemas.CSV_FILES
