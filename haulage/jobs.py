@@ -321,7 +321,7 @@ def _ingested_store(spark: SparkSession, t: FleetTables) -> str:
     return store
 
 
-def _base_tables(t: FleetTables) -> dict[str, DataFrame]:
+def merge_base_tables(t: FleetTables) -> dict[str, DataFrame]:
     return {
         "vehicles": t.vehicles,
         "drivers": t.drivers,
@@ -350,7 +350,7 @@ def apply_csv_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     t = _t(spark, tables_dir)
     store = _ingested_store(spark, t)
-    return ingest.apply_batches(spark, store, _base_tables(t))
+    return ingest.apply_batches(spark, store, merge_base_tables(t))
 
 
 # Loads, tiers and round trips ---------------------------------------------------

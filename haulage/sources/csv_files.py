@@ -48,7 +48,7 @@ def _as_text(df: DataFrame, table: str) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str, table: str) -> None:
     """Write one fleet table as headed UTF-8 CSV files under a new folder ``path``."""
-    _as_text(df, table).write.options(**_csv_options()).csv(path)
+    _as_text(df, table).write.options(**_csv_options()).option("emptyValue", '""').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -64,6 +64,9 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     raw = (
         spark.read.schema(source_schema)
         .options(**_csv_options())
+        # With a null marker no field holds, the parser gives it only for an
+        # unquoted empty field (NULL); a quoted "" stays empty text.
+        .option("nullValue", "\u0000")
         .option("mode", "FAILFAST")
         .option("enforceSchema", "false")
         .option("multiLine", "true")
