@@ -24,20 +24,37 @@ def _t(spark: SparkSession, tables_dir: str) -> FleetTables:
     return FleetTables(spark, tables_dir)
 
 
-def _trips(t: FleetTables) -> DataFrame:
-    return feeds.current_trips(t.trips)
+# Trip columns each family of reports reads; the reduction to current
+# versions carries only these, so the scan reads only these.
+MONTHLY = ("vehicle_id", "driver_id", "departed_at", "distance_km", "fuel_cost")
+PER_VEHICLE = ("vehicle_id", "distance_km", "fuel_cost")
+PER_DRIVER = ("driver_id", "distance_km", "fuel_cost")
+TRIP_DOCS = ("vehicle_id", "driver_id", "departed_at", "arrives_at", "origin", "destination",
+             "cargo_kg", "distance_km", "fuel_cost")
+ALERT_COLUMNS = ("vehicle_id", "event_kind", "occurred_at", "description", "priority",
+                 "resolved", "assignee")
 
 
-def _events(t: FleetTables) -> DataFrame:
-    return feeds.current_events(t.vehicle_events)
+def _trips(t: FleetTables, columns: tuple[str, ...] | None = None) -> DataFrame:
+    trips = t.trips
+    if columns is not None:
+        trips = trips.select("id", "received_at", *columns)
+    return feeds.current_trips(trips)
+
+
+def _events(t: FleetTables, columns: tuple[str, ...] | None = None) -> DataFrame:
+    events = t.vehicle_events
+    if columns is not None:
+        events = events.select("id", "received_at", *columns)
+    return feeds.current_events(events)
 
 
 def _alerts(t: FleetTables, as_of: _dt.datetime) -> DataFrame:
-    return snapshots.open_alerts(_events(t), t.vehicles, as_of)
+    return snapshots.open_alerts(_events(t, ALERT_COLUMNS), t.vehicles, as_of)
 
 
 def _status(t: FleetTables, as_of: _dt.datetime) -> DataFrame:
-    return snapshots.vehicle_status(t.vehicles, _trips(t), t.drivers, as_of, t.telemetry)
+    return snapshots.vehicle_status(t.vehicles, _trips(t, TRIP_DOCS), t.drivers, as_of, t.telemetry)
 
 
 def _docs(t: FleetTables, as_of: _dt.datetime) -> DataFrame:
@@ -46,12 +63,12 @@ def _docs(t: FleetTables, as_of: _dt.datetime) -> DataFrame:
 
 def _metrics(t: FleetTables, as_of: _dt.datetime) -> DataFrame:
     return snapshots.dashboard_metrics(
-        t.vehicles, t.drivers, _trips(t), _alerts(t, as_of), as_of
+        t.vehicles, t.drivers, _trips(t, ("departed_at", "distance_km")), _alerts(t, as_of), as_of
     )
 
 
 def _monthly(t: FleetTables) -> DataFrame:
-    return warehouse.monthly_summary(_trips(t))
+    return warehouse.monthly_summary(_trips(t, MONTHLY))
 
 
 # Feeds ---------------------------------------------------------------------
@@ -80,25 +97,25 @@ def monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_summary_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly summary with HyperLogLog distinct counts for very large feeds."""
-    return warehouse.monthly_summary(_trips(_t(spark, tables_dir)), approximate=True)
+    return warehouse.monthly_summary(_trips(_t(spark, tables_dir), MONTHLY), approximate=True)
 
 
 def vehicle_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips, km, cost and cost per km per vehicle group."""
     t = _t(spark, tables_dir)
-    return warehouse.vehicle_analysis(t.vehicles, _trips(t))
+    return warehouse.vehicle_analysis(t.vehicles, _trips(t, PER_VEHICLE))
 
 
 def driver_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips, km, cost and cost per km per driver name."""
     t = _t(spark, tables_dir)
-    return warehouse.driver_performance(t.drivers, _trips(t), by="name")
+    return warehouse.driver_performance(t.drivers, _trips(t, PER_DRIVER), by="name")
 
 
 def driver_performance_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Driver performance kept apart per driver id."""
     t = _t(spark, tables_dir)
-    return warehouse.driver_performance(t.drivers, _trips(t), by="id")
+    return warehouse.driver_performance(t.drivers, _trips(t, PER_DRIVER), by="id")
 
 
 def monthly_cost_trend(spark: SparkSession, tables_dir: str, months: int = 6) -> DataFrame:
@@ -109,7 +126,9 @@ def monthly_cost_trend(spark: SparkSession, tables_dir: str, months: int = 6) ->
 def efficiency_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vehicle groups ranked by cost per km, cheapest first."""
     t = _t(spark, tables_dir)
-    return warehouse.efficiency_ranking(warehouse.vehicle_analysis(t.vehicles, _trips(t)))
+    return warehouse.efficiency_ranking(
+        warehouse.vehicle_analysis(t.vehicles, _trips(t, PER_VEHICLE))
+    )
 
 
 def annual_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +139,9 @@ def annual_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_drivers_by_km(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The k driver names with the most km."""
     t = _t(spark, tables_dir)
-    return warehouse.top_drivers_by_km(warehouse.driver_performance(t.drivers, _trips(t)), k)
+    return warehouse.top_drivers_by_km(
+        warehouse.driver_performance(t.drivers, _trips(t, PER_DRIVER)), k
+    )
 
 
 def current_month_cost(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
@@ -133,7 +154,8 @@ def current_month_cost(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> Dat
 def maintenance_due(spark: SparkSession, tables_dir: str, threshold_km: int = 5000) -> DataFrame:
     """Vehicles past the service threshold since their last service reading."""
     t = _t(spark, tables_dir)
-    return operations.maintenance_due(t.vehicles, _events(t), threshold_km)
+    events = _events(t, ("vehicle_id", "event_kind", "odometer_km", "resolved"))
+    return operations.maintenance_due(t.vehicles, events, threshold_km)
 
 
 def maintenance_due_with_unserviced(
@@ -141,13 +163,15 @@ def maintenance_due_with_unserviced(
 ) -> DataFrame:
     """Maintenance list that also names vehicles never serviced."""
     t = _t(spark, tables_dir)
-    return operations.maintenance_due(t.vehicles, _events(t), threshold_km, include_unserviced=True)
+    events = _events(t, ("vehicle_id", "event_kind", "odometer_km", "resolved"))
+    return operations.maintenance_due(t.vehicles, events, threshold_km, include_unserviced=True)
 
 
 def trips_in_progress(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     """Trips of on-trip vehicles still under way at the reference time."""
     t = _t(spark, tables_dir)
-    return operations.trips_in_progress(t.vehicles, _trips(t), as_of)
+    trips = _trips(t, ("vehicle_id", "departed_at", "arrives_at", "origin", "destination"))
+    return operations.trips_in_progress(t.vehicles, trips, as_of)
 
 
 def consumption_by_type(
@@ -155,7 +179,8 @@ def consumption_by_type(
 ) -> DataFrame:
     """Fuel consumption and cost per km by vehicle type over recent days."""
     t = _t(spark, tables_dir)
-    return operations.consumption_by_type(t.vehicles, _trips(t), as_of, days)
+    trips = _trips(t, ("vehicle_id", "departed_at", "distance_km", "fuel_liters", "fuel_cost"))
+    return operations.consumption_by_type(t.vehicles, trips, as_of, days)
 
 
 def top_salaries(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
@@ -166,7 +191,8 @@ def top_salaries(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
 def vehicle_trip_history(spark: SparkSession, tables_dir: str, plate: str | None = None) -> DataFrame:
     """Full trip history of a plate; by default the plate with the most trips."""
     t = _t(spark, tables_dir)
-    trips = _trips(t)
+    trips = _trips(t, ("vehicle_id", "driver_id", "departed_at", "arrives_at", "origin",
+                       "destination", "distance_km", "fuel_cost"))
     chosen = plate if plate is not None else operations.busiest_plate(t.vehicles, trips)
     return operations.vehicle_trip_history(t.vehicles, trips, t.drivers, chosen)
 
@@ -176,19 +202,19 @@ def vehicle_trip_history(spark: SparkSession, tables_dir: str, plate: str | None
 def last_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each vehicle's current location."""
     t = _t(spark, tables_dir)
-    return snapshots.last_location(t.vehicles, _trips(t))
+    return snapshots.last_location(t.vehicles, _trips(t, ("vehicle_id", "departed_at", "destination")))
 
 
 def current_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current trip details from each on-trip vehicle's highest-id trip."""
     t = _t(spark, tables_dir)
-    return snapshots.current_trip(t.vehicles, _trips(t), t.drivers, order_by="id")
+    return snapshots.current_trip(t.vehicles, _trips(t, TRIP_DOCS), t.drivers, order_by="id")
 
 
 def current_trip_by_departure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current trip details from each on-trip vehicle's latest departure."""
     t = _t(spark, tables_dir)
-    return snapshots.current_trip(t.vehicles, _trips(t), t.drivers, order_by="departed_at")
+    return snapshots.current_trip(t.vehicles, _trips(t, TRIP_DOCS), t.drivers, order_by="departed_at")
 
 
 def latest_telemetry(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
@@ -208,7 +234,7 @@ def open_alerts(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
 
 def today_activity(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     """Trips departing on the reference date and their km."""
-    return snapshots.today_activity(_trips(_t(spark, tables_dir)), as_of)
+    return snapshots.today_activity(_trips(_t(spark, tables_dir), ("departed_at", "distance_km")), as_of)
 
 
 def daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -229,7 +255,8 @@ def dashboard_metrics(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> Data
 def fleet_overview(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     """One-row cross-tier report with this month's cost."""
     t = _t(spark, tables_dir)
-    return snapshots.fleet_overview(t.vehicles, t.drivers, _trips(t), _alerts(t, as_of), as_of)
+    trips = _trips(t, ("departed_at", "distance_km", "fuel_cost"))
+    return snapshots.fleet_overview(t.vehicles, t.drivers, trips, _alerts(t, as_of), as_of)
 
 
 # Documents and dashboard tables -----------------------------------------------
@@ -279,7 +306,8 @@ def map_points(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
 def vehicle_360(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     """One consolidated row per vehicle."""
     t = _t(spark, tables_dir)
-    return documents.vehicle_360(t.vehicles, _trips(t), _alerts(t, as_of))
+    trips = _trips(t, ("vehicle_id", "departed_at", "destination", "distance_km", "fuel_cost"))
+    return documents.vehicle_360(t.vehicles, trips, _alerts(t, as_of))
 
 
 # Load checks -------------------------------------------------------------------
@@ -288,8 +316,8 @@ def _checked_tables(t: FleetTables) -> dict[str, DataFrame]:
     return {
         "vehicles": t.vehicles,
         "drivers": t.drivers,
-        "trips": _trips(t),
-        "vehicle_events": _events(t),
+        "trips": _trips(t, ("vehicle_id", "driver_id", "origin", "destination")),
+        "vehicle_events": _events(t, ("vehicle_id", "event_kind", "priority", "resolved")),
     }
 
 
@@ -387,8 +415,8 @@ def build_document_tier(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> Da
 
     t = _t(spark, tables_dir)
     return tiers.build_document_tier(
-        spark, t.vehicles, t.drivers, _trips(t), _events(t), t.telemetry,
-        config.new_run_dir(spark, "documents"), as_of,
+        spark, t.vehicles, t.drivers, _trips(t, TRIP_DOCS), _events(t, ALERT_COLUMNS),
+        t.telemetry, config.new_run_dir(spark, "documents"), as_of,
     )
 
 
@@ -423,8 +451,8 @@ def fleet_dashboard_refresh(spark: SparkSession, tables_dir: str, as_of=AS_OF) -
 
     t = _t(spark, tables_dir)
     return refresh.fleet_dashboard_refresh(
-        spark, t.vehicles, t.drivers, _trips(t), _events(t), t.telemetry,
-        config.new_run_dir(spark, "dashboard"), as_of,
+        spark, t.vehicles, t.drivers, _trips(t, TRIP_DOCS), _events(t, ALERT_COLUMNS),
+        t.telemetry, config.new_run_dir(spark, "dashboard"), as_of,
     )
 
 

@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulage import schemas
 
 
 def _latest_by(df: DataFrame, key: str, order: str, columns: list[str]) -> list:
@@ -36,8 +35,10 @@ def current_trips(trips: DataFrame, with_versions: bool = False) -> DataFrame:
 
     Rows equal in id and received_at are copies, so ties do not matter. With
     ``with_versions`` a ``versions`` column counts the rows received for the id.
+    Only the input's columns are carried, so project the columns a report
+    needs first: the reduction cannot prune fields of its struct itself.
     """
-    columns = [f.name for f in schemas.TRIPS.fields]
+    columns = trips.columns
     aggs, value_cols = _latest_by(trips, "id", "received_at", columns)
     if with_versions:
         aggs.append(F.count(F.lit(1)).alias("versions"))
@@ -54,9 +55,9 @@ def current_events(events: DataFrame) -> DataFrame:
     Fields come from the latest-received version, except ``resolved``: true if
     any version was resolved (a resolution closes an event for good), else the
     latest version's value. ``ever_reopened`` marks events where an open
-    version arrived after a resolved one.
+    version arrived after a resolved one. Only the input's columns are carried.
     """
-    columns = [f.name for f in schemas.VEHICLE_EVENTS.fields]
+    columns = events.columns
     aggs, value_cols = _latest_by(events, "id", "received_at", columns)
     folded = events.groupBy("id").agg(
         *aggs,
@@ -80,7 +81,7 @@ def current_events(events: DataFrame) -> DataFrame:
 
 def telemetry_readings(telemetry: DataFrame) -> DataFrame:
     """One row per reading id with its first arrival and the number of copies."""
-    columns = [f.name for f in schemas.TELEMETRY.fields if f.name not in ("id", "received_at")]
+    columns = [c for c in telemetry.columns if c not in ("id", "received_at")]
     folded = telemetry.groupBy("id").agg(
         F.min_by(F.struct(*columns), F.col("received_at")).alias("_first"),
         F.min("received_at").alias("received_at"),

@@ -32,8 +32,10 @@ def _trip_picks(trips: DataFrame, by_departure: bool = True, by_id: bool = True)
     """Per vehicle: the latest-departing trip and/or the highest-id trip.
 
     Latest departure breaks ties by the higher trip id and lets a NULL
-    departure lose to any value. Both picks come from one aggregation.
+    departure lose to any value. Both picks come from one aggregation, and
+    they carry only the trip fields present in ``trips``.
     """
+    fields = [f for f in _TRIP_FIELDS if f in trips.columns]
     aggs = []
     if by_departure:
         aggs.append(
@@ -42,12 +44,12 @@ def _trip_picks(trips: DataFrame, by_departure: bool = True, by_id: bool = True)
                     F.col("departed_at").isNotNull().alias("_has_departure"),
                     F.col("departed_at"),
                     F.col("id"),
-                    *_TRIP_FIELDS,
+                    *fields,
                 )
             ).alias("by_departure")
         )
     if by_id:
-        aggs.append(F.max(F.struct(F.col("id"), *_TRIP_FIELDS)).alias("by_id"))
+        aggs.append(F.max(F.struct(F.col("id"), *fields)).alias("by_id"))
     return trips.where(F.col("vehicle_id").isNotNull()).groupBy("vehicle_id").agg(*aggs)
 
 
