@@ -73,14 +73,25 @@ def _monthly(t: FleetTables) -> DataFrame:
 
 # Feeds ---------------------------------------------------------------------
 
+def _written(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as a table under a new run folder and return it read back."""
+    path = config.new_run_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def current_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One current row per trip id with its number of received versions."""
-    return feeds.current_trips(_t(spark, tables_dir).trips, with_versions=True)
+    """One current row per trip id with its number of received versions, written
+    as a table that later reports can read instead of the raw feed."""
+    trips = feeds.current_trips(_t(spark, tables_dir).trips, with_versions=True)
+    return _written(spark, trips, "current_trips")
 
 
 def current_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per event id with its final resolution and reopen flag."""
-    return feeds.current_events(_t(spark, tables_dir).vehicle_events)
+    """One row per event id with its final resolution and reopen flag, written
+    as a table."""
+    events = feeds.current_events(_t(spark, tables_dir).vehicle_events)
+    return _written(spark, events, "current_events")
 
 
 def telemetry_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,14 +23,15 @@ def _month(col: str = "departed_at"):
     return F.date_format(F.col(col), "yyyy-MM")
 
 
-def monthly_summary(trips: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+def monthly_summary(trips: DataFrame, approximate: bool = False, rsd: float = 0.02) -> DataFrame:
     """Trips, distinct vehicles and drivers, km and fuel cost per departure month.
 
     ``avg_cost_per_km`` is the mean of per-trip cost/km, skipping trips whose
     ratio is undefined (0 km or a NULL value); they still count elsewhere.
     With ``approximate`` the two distinct counts are HyperLogLog++ estimates
-    (relative standard deviation ``rsd``), which needs no shuffle per distinct
-    value and suits very large feeds; every other column stays exact.
+    (relative standard deviation ``rsd``; 0.02 keeps 95% of estimates within
+    4%), which needs no shuffle per distinct value and suits very large feeds;
+    every other column stays exact.
     """
     if approximate:
         vehicles = F.approx_count_distinct("vehicle_id", rsd)
