@@ -42,7 +42,7 @@ def load_fleet_snapshot(
     for name in LOAD_ORDER:
         tables[name].write.parquet(f"{version}/{name}")
     written = {
-        name: spark.read.schema(schemas.TABLES[name]).parquet(f"{version}/{name}")
+        name: spark.read.schema(tables[name].schema).parquet(f"{version}/{name}")
         for name in LOAD_ORDER
     }
     counts = reduce(
@@ -87,3 +87,20 @@ def read_snapshot(spark: SparkSession, snapshot_root: str) -> dict[str, DataFram
         name: spark.read.schema(schemas.TABLES[name]).parquet(f"{version}/{name}")
         for name in LOAD_ORDER
     }
+
+
+def load_fleet(spark: SparkSession, csv_dir: str, snapshot_root: str) -> DataFrame:
+    """Full refresh from the source's CSV files, published together or not at all.
+
+    Reads ``veiculos.csv``, ``motoristas.csv``, ``viagens.csv`` and
+    ``eventos.csv`` under ``csv_dir`` with their explicit schemas (a malformed
+    row fails the load before anything is written), checks them, writes them
+    into one new snapshot and publishes it only when clean.
+    """
+    from haulage.sources import csv_files
+
+    tables = {
+        name: csv_files.read_csv(spark, f"{csv_dir.rstrip('/')}/{schemas.CSV_FILES[name]}", name)
+        for name in LOAD_ORDER
+    }
+    return load_fleet_snapshot(spark, tables, snapshot_root)

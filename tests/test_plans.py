@@ -126,3 +126,15 @@ def test_dashboard_refresh_writes_all_four_datasets(spark, tables):
 def test_nightly_refresh_runs_every_step(spark, tables):
     steps = {r.step for r in jobs.nightly_refresh(spark, tables.tables_dir).collect()}
     assert steps == {"ingest", "merge", "load", "warehouse", "documents"}
+
+
+def test_load_fleet_from_source_csv_files(spark, tables):
+    from haulage.sources import versions
+
+    csv_root = config.new_run_dir(spark, "test-csv-load")
+    round_trips.csv_round_trip(spark, _load_input(tables), csv_root).collect()
+    csv_dir = versions.glob(spark, f"{csv_root}/v-*")[0]
+    report = {r.table_name: r for r in load.load_fleet(
+        spark, csv_dir, config.new_run_dir(spark, "test-load-csv")).collect()}
+    assert report["trips"].rows_in == feeds.current_trips(tables.trips).count()
+    assert not report["vehicles"].published
