@@ -6,6 +6,7 @@ from haulage.functions.columns import (
     duration_text,
     floor_div,
     micros_between,
+    month_key,
     ratio_2dp,
     round_2dp,
     struct_lookup,
@@ -19,6 +20,7 @@ __all__ = [
     "exclusive_prefix",
     "floor_div",
     "micros_between",
+    "month_key",
     "rank_ascending",
     "ratio_2dp",
     "round_2dp",

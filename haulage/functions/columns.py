@@ -27,6 +27,17 @@ def as_of_literal(as_of: _dt.datetime | str) -> Column:
     return F.lit(text).cast(T.TimestampNTZType())
 
 
+def month_key(ts: Column) -> Column:
+    """``yyyy-MM`` of a zoneless timestamp, independent of the session time zone.
+
+    ``date_format`` passes through the session zone and can shift wall-clock
+    times that fall in a daylight-saving gap; year and month cannot.
+    """
+    return F.when(ts.isNull(), F.lit(None).cast(T.StringType())).otherwise(
+        F.format_string("%04d-%02d", F.year(ts), F.month(ts))
+    )
+
+
 def floor_div(x: Column, d: int) -> Column:
     """Integer division rounding toward negative infinity (``x // d``)."""
     return ((x - F.pmod(x, F.lit(d))) / F.lit(d)).cast(T.LongType())

@@ -346,10 +346,13 @@ def fleet_overview(
     The month's totals are NULL when the month containing ``as_of`` has no
     trips, as the monthly summary then has no row for it.
     """
-    month = F.date_format(as_of_literal(as_of), "yyyy-MM")
+    month_start = F.trunc(F.to_date(as_of_literal(as_of)), "month")
+    in_month = (F.col("departed_at") >= month_start.cast(T.TimestampNTZType())) & (
+        F.col("departed_at") < F.add_months(month_start, 1).cast(T.TimestampNTZType())
+    )
     parts = _dashboard_parts(vehicles, drivers, trips, alerts, as_of)
     parts.append(
-        trips.where(F.date_format("departed_at", "yyyy-MM") == month).select(
+        trips.where(in_month).select(
             F.lit("m").alias("_src"),
             F.col("fuel_cost").alias("_m_cost"),
             F.col("distance_km").alias("_m_km"),

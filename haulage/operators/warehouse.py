@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from haulage.functions import as_of_literal, rank_ascending, ratio_2dp, round_2dp
+from haulage.functions import as_of_literal, month_key, rank_ascending, ratio_2dp, round_2dp
 
 MONEY = T.DecimalType(20, 2)
 
 
 def _month(col: str = "departed_at"):
-    return F.date_format(F.col(col), "yyyy-MM")
+    return month_key(F.col(col))
 
 
 def monthly_summary(trips: DataFrame, approximate: bool = False, rsd: float = 0.02) -> DataFrame:
@@ -185,5 +185,5 @@ def top_drivers_by_km(performance: DataFrame, k: int = 5) -> DataFrame:
 
 def current_month_cost(monthly: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """Fuel cost and km of the calendar month containing ``as_of``; no row if empty."""
-    month = F.date_format(as_of_literal(as_of), "yyyy-MM")
+    month = month_key(as_of_literal(as_of))
     return monthly.where(F.col("month") == month).select("month", "total_cost", "total_km")

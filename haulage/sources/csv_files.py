@@ -37,9 +37,9 @@ def _as_text(df: DataFrame, table: str) -> DataFrame:
         c = F.col(ours)
         dtype = types[ours]
         if isinstance(dtype, T.TimestampNTZType):
-            whole = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-            frac = F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-            c = F.when(F.date_format(c, "SSSSSS") == "000000", whole).otherwise(frac)
+            # A zoneless timestamp cast to text is "yyyy-MM-dd HH:mm:ss" plus the
+            # fraction only when there is one, with no time zone involved.
+            c = c.cast(T.StringType())
         elif isinstance(dtype, T.BooleanType):
             c = F.when(c, F.lit("True")).when(~c, F.lit("False"))
         cols.append(c.alias(source))

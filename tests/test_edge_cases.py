@@ -310,3 +310,24 @@ def test_status_documents_keep_highest_vehicle_per_plate(spark):
     docs = snapshots.status_documents(
         snapshots.vehicle_status(vehicles, trips_df(spark, []), drivers_df(spark, []), AS_OF))
     assert [(r.plate, r.vehicle_id) for r in docs.collect()] == [("DUP", 5)]
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    from haulage import config
+    from haulage.plans import round_trips
+
+    trips = trips_df(spark, [
+        # 02:30 on this date does not exist in New York (clocks jump an hour)
+        dict(id=1, vehicle_id=1, departed_at=ts("2024-03-10 02:30:00"), distance_km=10),
+        dict(id=2, vehicle_id=1, departed_at=ts("2024-03-31 23:30:00.250000"), distance_km=10),
+    ])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        months = [r.month for r in warehouse.monthly_summary(trips).collect()]
+        assert months == ["2024-03"]
+        rows = round_trips.csv_round_trip(spark, {"trips": trips},
+                                          config.new_run_dir(spark, "test-zone")).collect()
+        assert rows[0].mismatched_rows == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
