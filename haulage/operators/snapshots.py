@@ -28,29 +28,43 @@ from haulage.functions import (
 _TRIP_FIELDS = ["origin", "destination", "arrives_at", "cargo_kg", "driver_id"]
 
 
-def _trip_picks(trips: DataFrame, by_departure: bool = True, by_id: bool = True) -> DataFrame:
-    """Per vehicle: the latest-departing trip and/or the highest-id trip.
+def pick_candidates(trips: DataFrame) -> DataFrame:
+    """Each trip as a candidate for its vehicle's two picks (see ``trip_picks``).
 
-    Latest departure breaks ties by the higher trip id and lets a NULL
-    departure lose to any value. Both picks come from one aggregation, and
-    they carry only the trip fields present in ``trips``.
+    ``by_departure`` leads with the departure (a NULL departure loses), then
+    the trip id; ``by_id`` leads with the trip id. Both carry ``received_at``
+    next when present, so a later version of the same trip wins, and then the
+    trip fields present in ``trips``.
     """
     fields = [f for f in _TRIP_FIELDS if f in trips.columns]
-    aggs = []
-    if by_departure:
-        aggs.append(
-            F.max(
-                F.struct(
-                    F.col("departed_at").isNotNull().alias("_has_departure"),
-                    F.col("departed_at"),
-                    F.col("id"),
-                    *fields,
-                )
-            ).alias("by_departure")
-        )
-    if by_id:
-        aggs.append(F.max(F.struct(F.col("id"), *fields)).alias("by_id"))
-    return trips.where(F.col("vehicle_id").isNotNull()).groupBy("vehicle_id").agg(*aggs)
+    version = ["received_at"] if "received_at" in trips.columns else []
+    return trips.where(F.col("vehicle_id").isNotNull()).select(
+        "vehicle_id",
+        F.struct(
+            F.col("departed_at").isNotNull().alias("_has_departure"),
+            F.col("departed_at"),
+            F.col("id"),
+            *version,
+            *fields,
+        ).alias("by_departure"),
+        F.struct(F.col("id"), *version, *fields).alias("by_id"),
+    )
+
+
+def merge_picks(candidates: DataFrame) -> DataFrame:
+    """Per vehicle, the greatest candidate of each pick (``max`` of the structs)."""
+    return candidates.groupBy("vehicle_id").agg(
+        F.max("by_departure").alias("by_departure"), F.max("by_id").alias("by_id")
+    )
+
+
+def trip_picks(trips: DataFrame) -> DataFrame:
+    """Per vehicle: the latest-departing trip and the highest-id trip.
+
+    Latest departure breaks ties by the higher trip id and lets a NULL
+    departure lose to any value. Both picks come from one aggregation.
+    """
+    return merge_picks(pick_candidates(trips))
 
 
 def last_location(vehicles: DataFrame, trips: DataFrame) -> DataFrame:
@@ -58,7 +72,9 @@ def last_location(vehicles: DataFrame, trips: DataFrame) -> DataFrame:
 
     The trip need not have arrived. ``Base`` only when the vehicle has no trip.
     """
-    picks = _trip_picks(trips, by_id=False)
+    picks = pick_candidates(trips).groupBy("vehicle_id").agg(
+        F.max("by_departure").alias("by_departure")
+    )
     joined = vehicles.select(F.col("id").alias("vehicle_id")).join(picks, "vehicle_id", "left")
     return joined.select(
         "vehicle_id",
@@ -90,7 +106,7 @@ def current_trip(
     pick = "by_id" if order_by == "id" else "by_departure"
     if order_by not in ("id", "departed_at"):
         raise ValueError("order_by must be 'id' or 'departed_at'")
-    picks = _trip_picks(trips, by_departure=pick == "by_departure", by_id=pick == "by_id")
+    picks = pick_candidates(trips).groupBy("vehicle_id").agg(F.max(pick).alias(pick))
     on_trip = vehicles.where(F.col("status") == config.STATUS_ON_TRIP).select(
         F.col("id").alias("vehicle_id")
     )
@@ -144,7 +160,17 @@ def vehicle_status(
     at ``as_of`` (NULL without readings), the next service odometer and, for
     vehicles exactly on a trip that have trips, the highest-id trip's details.
     """
-    picks = _trip_picks(trips)
+    return status_from_picks(vehicles, trip_picks(trips), drivers, as_of, telemetry)
+
+
+def status_from_picks(
+    vehicles: DataFrame,
+    picks: DataFrame,
+    drivers: DataFrame,
+    as_of: _dt.datetime,
+    telemetry: DataFrame | None = None,
+) -> DataFrame:
+    """Status documents from per-vehicle picks (``trip_picks``); one per vehicle."""
     docs = vehicles.join(picks, vehicles["id"] == picks["vehicle_id"], "left").drop(
         picks["vehicle_id"]
     )

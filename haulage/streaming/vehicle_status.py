@@ -1,19 +1,29 @@
 """Keep the vehicle status documents current from the trip stream.
 
-Each micro-batch appends its trip rows to a trip log, finds the vehicles it
-touches (its own vehicle ids and the earlier vehicle of any re-sent trip id),
-rebuilds just those vehicles' documents from the current version of their
-trips, and upserts them into the document table. Rebuilding from the log
-(rather than folding a running maximum) keeps the result exact when a
-re-sent trip changes its departure or vehicle: a late trip with an older
-departure never changes the location, and a later-received version replaces
-the earlier one. The sink is seeded with every vehicle before the first
-batch, so vehicles without trips have documents too.
+State, published per micro-batch under the sink folder:
+
+* ``picks``: one row per vehicle with its latest-departing and highest-id
+  trip (``snapshots.trip_picks``), the input of its status document;
+* ``docs``: the status documents, one per vehicle (seeded with every vehicle
+  before the first batch, so vehicles without trips have documents too);
+* ``trip_log``: every trip row received, partitioned by a hash bucket of the
+  trip id, and ``vehicle_trips``: (vehicle, trip) pairs partitioned by a hash
+  bucket of the vehicle. Both are append-only, one folder per batch.
+
+Each batch merges its trips into the picks with ``max`` of the pick structs,
+which is O(batch) however many trips a vehicle already has: a later version
+of a trip replaces the earlier one, and a late trip with an older departure
+never changes the location. Only a re-send that moves a trip to another
+vehicle or departure time can invalidate a pick; for those rare trips the
+vehicles involved are rebuilt from the logs, reading just the buckets their
+ids and vehicles hash to. Then only the vehicles whose picks changed get new
+documents, and the documents are upserted by vehicle id.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,23 +34,39 @@ from haulage.operators import feeds, snapshots
 from haulage.sources import documents
 from haulage.streaming import common
 
+BUCKETS = 16
+
 
 def _processing_time() -> F.Column:
     return F.localtimestamp().cast(T.TimestampNTZType())
 
 
+def _bucket(col: str, buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
 def seed(spark: SparkSession, root: str, vehicles: DataFrame, drivers: DataFrame,
          telemetry: DataFrame | None, as_of: _dt.datetime) -> None:
     """Write the first documents (no trips yet) unless the sink already has state."""
     if common.latest(spark, root) is not None:
         return
     no_trips = spark.createDataFrame([], schemas.TRIPS)
-    docs = snapshots.vehicle_status(vehicles, no_trips, drivers, as_of, telemetry).withColumn(
+    picks = snapshots.trip_picks(no_trips)
+    docs = snapshots.status_from_picks(vehicles, picks, drivers, as_of, telemetry).withColumn(
         "updated_at", _processing_time()
     )
-    folder = f"{root}/docs/a-seed"
-    docs.write.parquet(folder)
-    common.write_marker(spark, root, "a-seed", {"docs": folder, "log": ""})
+    picks.write.parquet(f"{root}/picks/a-seed")
+    docs.write.parquet(f"{root}/docs/a-seed")
+    common.write_marker(spark, root, "a-seed",
+                        {"docs": f"{root}/docs/a-seed", "picks": f"{root}/picks/a-seed"})
+
+
+def _read_log(spark: SparkSession, path: str, batches: list[str], bucket_col: str,
+              buckets: list[int]) -> DataFrame:
+    """Rows of committed batches in the given buckets only (partition pruning)."""
+    return spark.read.parquet(path).where(
+        F.col("batch").isin(batches) & F.col(bucket_col).isin(buckets)
+    )
 
 
 def stream_vehicle_status(
@@ -52,47 +78,108 @@ def stream_vehicle_status(
     root: str,
     checkpoint: str,
     until_done: bool = True,
+    buckets: int = BUCKETS,
 ):
     """Run the stream of trip rows into the status document table under ``root``."""
     spark = trips.sparkSession
     seed(spark, root, vehicles, drivers, telemetry, as_of)
+    trip_cols = [f.name for f in schemas.TRIPS.fields]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if common.batch_committed(spark, root, batch_id):
             return
-        log_folder = common.new_batch_folder(root, "trip_log", batch_id)
-        batch.dropDuplicates(["id", "received_at"]).write.parquet(log_folder)
-        logs = [m["log"] for m in common.committed(spark, root) if m.get("log")]
-        log = spark.read.schema(schemas.TRIPS).parquet(*logs, log_folder)
-        fresh = spark.read.schema(schemas.TRIPS).parquet(log_folder)
-
-        # Vehicles touched by this batch, including the previous vehicle of a
-        # re-sent trip that moved.
-        touched = log.join(fresh.select("id").distinct(), "id", "left_semi")
-        affected = touched.where(F.col("vehicle_id").isNotNull()).select(
-            F.col("vehicle_id").alias("_vid")
-        ).distinct()
-        their_ids = log.join(affected, F.col("vehicle_id") == F.col("_vid"), "left_semi").select(
-            "id"
-        ).distinct()
-        current = feeds.current_trips(log.join(their_ids, "id", "left_semi"))
-        current = current.join(affected, F.col("vehicle_id") == F.col("_vid"), "left_semi")
-        their_vehicles = vehicles.join(affected, F.col("id") == F.col("_vid"), "left_semi")
-        updated = snapshots.vehicle_status(
-            their_vehicles, current, drivers, as_of, telemetry
+        markers = common.committed(spark, root)
+        prev = markers[-1]
+        name = f"{common.batch_name(batch_id)}-{uuid.uuid4().hex[:8]}"
+        logged = [m["marker"] for m in markers if m.get("logged")]
+
+        rows = batch.dropDuplicates(["id", "received_at"]).select(
+            *trip_cols, _bucket("id", buckets).alias("_ib"), _bucket("vehicle_id", buckets).alias("_vb")
+        )
+        rows.write.partitionBy("_ib").parquet(f"{root}/trip_log/batch={name}")
+        fresh = spark.read.parquet(f"{root}/trip_log/batch={name}")
+        fresh.where(F.col("vehicle_id").isNotNull()).select("vehicle_id", "id", "_vb").distinct() \
+            .write.partitionBy("_vb").parquet(f"{root}/vehicle_trips/batch={name}")
+        batches = logged + [name]
+
+        # Every version of the trips this batch touched (their id buckets only).
+        id_buckets = [r[0] for r in fresh.select("_ib").distinct().collect()]
+        versions = _read_log(spark, f"{root}/trip_log", batches, "_ib", id_buckets).join(
+            fresh.select("id").distinct(), "id", "left_semi"
+        )
+        value = F.struct(*[c for c in trip_cols if c != "id"])
+        per_id = versions.groupBy("id").agg(
+            F.max_by(value, "received_at").alias("cur"),
+            F.max_by(F.when(F.col("batch") != name, value), F.when(F.col("batch") != name,
+                     F.col("received_at"))).alias("old"),
+        )
+        changed = per_id.where(
+            F.col("old").isNull() | (F.col("cur.received_at") > F.col("old.received_at"))
+        )
+        moved_cond = F.col("old").isNotNull() & ~(
+            F.col("cur.vehicle_id").eqNullSafe(F.col("old.vehicle_id"))
+            & F.col("cur.departed_at").eqNullSafe(F.col("old.departed_at"))
+        )
+        current = changed.select("id", "cur.*", moved_cond.alias("_moved"))
+        moved = changed.where(moved_cond).select(
+            F.explode(F.array("cur.vehicle_id", "old.vehicle_id")).alias("vehicle_id")
+        ).where(F.col("vehicle_id").isNotNull()).distinct()
+
+        old_picks = spark.read.parquet(prev["picks"])
+        steady = snapshots.pick_candidates(current.where(~F.col("_moved")).drop("_moved"))
+        touched = steady.select("vehicle_id").distinct()
+        merged = snapshots.merge_picks(
+            steady.unionByName(old_picks.join(touched, "vehicle_id", "left_semi"))
+        )
+
+        moved_ids = [r[0] for r in moved.collect()]
+        if moved_ids:
+            rebuilt = _rebuild(spark, root, batches, moved_ids, buckets, trip_cols)
+            merged = merged.join(rebuilt.select("vehicle_id"), "vehicle_id", "left_anti") \
+                .unionByName(rebuilt)
+            touched = touched.unionByName(
+                spark.createDataFrame([(v,) for v in moved_ids], "vehicle_id bigint")
+            ).distinct()
+
+        picks = old_picks.join(touched, "vehicle_id", "left_anti").unionByName(merged)
+        picks_folder = common.new_batch_folder(root, "picks", batch_id)
+        picks.write.parquet(picks_folder)
+        picks = spark.read.parquet(picks_folder)
+
+        affected = vehicles.join(touched.withColumnRenamed("vehicle_id", "id"), "id", "left_semi")
+        updated = snapshots.status_from_picks(
+            affected, picks.join(touched, "vehicle_id", "left_semi"), drivers, as_of, telemetry
         ).withColumn("updated_at", _processing_time())
-
-        marker = common.latest(spark, root)
-        before = spark.read.schema(schemas.VEHICLE_STATUS_DOC).parquet(marker["docs"])
+        before = spark.read.schema(schemas.VEHICLE_STATUS_DOC).parquet(prev["docs"])
         docs_folder = common.new_batch_folder(root, "docs", batch_id)
         documents.upsert_documents(before, updated, "vehicle_id").write.parquet(docs_folder)
-        common.commit_batch(spark, root, batch_id, docs=docs_folder, log=log_folder)
+        common.write_marker(spark, root, name,
+                            {"docs": docs_folder, "picks": picks_folder, "logged": "yes"})
 
     writer = trips.writeStream.foreachBatch(process)
     return common.run(writer, checkpoint, until_done)
 
 
+def _rebuild(spark: SparkSession, root: str, batches: list[str], vehicle_ids: list[int],
+             buckets: int, trip_cols: list[str]) -> DataFrame:
+    """Picks of the given vehicles recomputed from every version of their trips.
+
+    The list of vehicles is bounded by the re-sent trips of one micro-batch.
+    """
+    wanted = spark.createDataFrame([(v,) for v in vehicle_ids], "vehicle_id bigint")
+    v_buckets = [r[0] for r in wanted.select(_bucket("vehicle_id", buckets)).distinct().collect()]
+    ids = _read_log(spark, f"{root}/vehicle_trips", batches, "_vb", v_buckets).join(
+        wanted, "vehicle_id", "left_semi"
+    ).select("id").distinct()
+    i_buckets = [r[0] for r in ids.select(_bucket("id", buckets)).distinct().collect()]
+    versions = _read_log(spark, f"{root}/trip_log", batches, "_ib", i_buckets).join(
+        ids, "id", "left_semi"
+    ).select(*trip_cols)
+    current = feeds.current_trips(versions).join(wanted, "vehicle_id", "left_semi")
+    return snapshots.trip_picks(current)
+
+
 def current_documents(spark: SparkSession, root: str) -> DataFrame:
     """The status documents as of the last committed batch."""
     marker = common.latest(spark, root)
