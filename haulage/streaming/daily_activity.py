@@ -7,11 +7,15 @@ only between micro-batches) each batch computes every row's bound from the
 running maximum carried from earlier batches and the rows before it in the
 batch (``snapshots.arrival_bounds``). Each trip id counts once, with its
 first on-time version; the ids already counted are kept as an append-only
-log and the per-day totals as a small table, both published per batch.
+log partitioned by a hash bucket of the id, so a batch reads only the buckets
+its own ids fall in, and the per-day totals as a small table, both published
+per batch.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,11 +24,13 @@ from haulage.operators import snapshots
 from haulage.streaming import common
 
 DAYS_SCHEMA = "day date, trips bigint, km bigint"
+COUNTED_SCHEMA = "id bigint, departed_at timestamp_ntz, distance_km bigint, batch string, _ib int"
+BUCKETS = 16
 
 
 def stream_daily_activity(
     trips: DataFrame, root: str, checkpoint: str, lateness: str = "2 days",
-    until_done: bool = True,
+    until_done: bool = True, buckets: int = BUCKETS,
 ):
     """Run the trip stream into the per-day counter under ``root``."""
 
@@ -48,14 +54,20 @@ def stream_daily_activity(
         first = on_time.groupBy("id").agg(
             F.min_by(F.struct("departed_at", "distance_km"), F.col("received_at")).alias("f")
         ).select("id", "f.departed_at", "f.distance_km")
-        id_logs = [m["ids"] for m in markers]
-        if id_logs:
-            counted = spark.read.schema("id bigint").parquet(*id_logs)
-            first = first.join(counted, "id", "left_anti")
+        name = f"{common.batch_name(batch_id)}-{uuid.uuid4().hex[:8]}"
+        first = first.withColumn("_ib", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
+        logged = [m["marker"] for m in markers if m.get("logged")]
+        if logged:
+            wanted = [r[0] for r in first.select("_ib").distinct().collect()]
+            counted = spark.read.schema(COUNTED_SCHEMA).parquet(f"{root}/counted_ids").where(
+                F.col("batch").isin(logged) & F.col("_ib").isin(wanted)
+            )
+            first = first.join(counted.select("id", "_ib"), ["id", "_ib"], "left_anti")
 
-        ids_folder = common.new_batch_folder(root, "counted_ids", batch_id)
-        first.write.parquet(ids_folder)
-        new_rows = spark.read.parquet(ids_folder)
+        first.write.partitionBy("_ib").parquet(f"{root}/counted_ids/batch={name}")
+        new_rows = spark.read.schema(COUNTED_SCHEMA.replace(", batch string", "")).parquet(
+            f"{root}/counted_ids/batch={name}"
+        )
         increments = new_rows.groupBy(F.to_date("departed_at").alias("day")).agg(
             F.count(F.lit(1)).alias("trips"),
             F.coalesce(F.sum("distance_km"), F.lit(0)).alias("km"),
@@ -71,8 +83,8 @@ def stream_daily_activity(
         batch_max = rows.agg(F.max("departed_at").alias("m")).first()["m"]
         candidates = [v for v in (seen, batch_max.isoformat(sep=" ") if batch_max else None) if v]
         new_seen = max(candidates) if candidates else ""
-        common.commit_batch(spark, root, batch_id, days=days_folder, ids=ids_folder,
-                            max_departed=new_seen)
+        common.write_marker(spark, root, name,
+                            {"days": days_folder, "max_departed": new_seen, "logged": "yes"})
 
     writer = trips.writeStream.foreachBatch(process)
     return common.run(writer, checkpoint, until_done)

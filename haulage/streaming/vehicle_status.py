@@ -35,6 +35,9 @@ from haulage.sources import documents
 from haulage.streaming import common
 
 BUCKETS = 16
+_TRIP_LOG = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.TRIPS.fields)
+TRIP_LOG_SCHEMA = f"{_TRIP_LOG}, _vb int, batch string, _ib int"
+VEHICLE_TRIPS_SCHEMA = "vehicle_id bigint, id bigint, batch string, _vb int"
 
 
 def _processing_time() -> F.Column:
@@ -61,10 +64,10 @@ def seed(spark: SparkSession, root: str, vehicles: DataFrame, drivers: DataFrame
                         {"docs": f"{root}/docs/a-seed", "picks": f"{root}/picks/a-seed"})
 
 
-def _read_log(spark: SparkSession, path: str, batches: list[str], bucket_col: str,
-              buckets: list[int]) -> DataFrame:
+def _read_log(spark: SparkSession, path: str, schema: str, batches: list[str],
+              bucket_col: str, buckets: list[int]) -> DataFrame:
     """Rows of committed batches in the given buckets only (partition pruning)."""
-    return spark.read.parquet(path).where(
+    return spark.read.schema(schema).parquet(path).where(
         F.col("batch").isin(batches) & F.col(bucket_col).isin(buckets)
     )
 
@@ -98,14 +101,18 @@ def stream_vehicle_status(
             *trip_cols, _bucket("id", buckets).alias("_ib"), _bucket("vehicle_id", buckets).alias("_vb")
         )
         rows.write.partitionBy("_ib").parquet(f"{root}/trip_log/batch={name}")
-        fresh = spark.read.parquet(f"{root}/trip_log/batch={name}")
+        fresh = spark.read.schema(TRIP_LOG_SCHEMA.replace(", batch string", "")).parquet(
+            f"{root}/trip_log/batch={name}"
+        )
         fresh.where(F.col("vehicle_id").isNotNull()).select("vehicle_id", "id", "_vb").distinct() \
             .write.partitionBy("_vb").parquet(f"{root}/vehicle_trips/batch={name}")
         batches = logged + [name]
 
         # Every version of the trips this batch touched (their id buckets only).
         id_buckets = [r[0] for r in fresh.select("_ib").distinct().collect()]
-        versions = _read_log(spark, f"{root}/trip_log", batches, "_ib", id_buckets).join(
+        versions = _read_log(
+            spark, f"{root}/trip_log", TRIP_LOG_SCHEMA, batches, "_ib", id_buckets
+        ).join(
             fresh.select("id").distinct(), "id", "left_semi"
         )
         value = F.struct(*[c for c in trip_cols if c != "id"])
@@ -169,11 +176,15 @@ def _rebuild(spark: SparkSession, root: str, batches: list[str], vehicle_ids: li
     """
     wanted = spark.createDataFrame([(v,) for v in vehicle_ids], "vehicle_id bigint")
     v_buckets = [r[0] for r in wanted.select(_bucket("vehicle_id", buckets)).distinct().collect()]
-    ids = _read_log(spark, f"{root}/vehicle_trips", batches, "_vb", v_buckets).join(
+    ids = _read_log(
+        spark, f"{root}/vehicle_trips", VEHICLE_TRIPS_SCHEMA, batches, "_vb", v_buckets
+    ).join(
         wanted, "vehicle_id", "left_semi"
     ).select("id").distinct()
     i_buckets = [r[0] for r in ids.select(_bucket("id", buckets)).distinct().collect()]
-    versions = _read_log(spark, f"{root}/trip_log", batches, "_ib", i_buckets).join(
+    versions = _read_log(
+        spark, f"{root}/trip_log", TRIP_LOG_SCHEMA, batches, "_ib", i_buckets
+    ).join(
         ids, "id", "left_semi"
     ).select(*trip_cols)
     current = feeds.current_trips(versions).join(wanted, "vehicle_id", "left_semi")
