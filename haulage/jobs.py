@@ -476,3 +476,21 @@ def nightly_refresh(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFr
         spark, t.csv_drops, t.vehicles, t.drivers, t.trips, t.vehicle_events, t.telemetry,
         config.new_run_dir(spark, "nightly"), as_of,
     )
+
+
+# Further fleet reports ------------------------------------------------------------
+
+def consumption_vs_rated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actual litres per 100 km of each vehicle against its rated consumption."""
+    t = _t(spark, tables_dir)
+    trips = _trips(t, ("vehicle_id", "distance_km", "fuel_liters"))
+    return operations.consumption_vs_rated(t.vehicles, trips)
+
+
+def driver_trip_history(spark: SparkSession, tables_dir: str, driver_id: int | None = None) -> DataFrame:
+    """Full trip history of one driver; by default the driver with the most trips."""
+    t = _t(spark, tables_dir)
+    trips = _trips(t, ("vehicle_id", "driver_id", "departed_at", "origin", "destination",
+                       "distance_km", "fuel_cost"))
+    chosen = driver_id if driver_id is not None else operations.busiest_driver(trips)
+    return operations.driver_trip_history(trips, t.vehicles, chosen)

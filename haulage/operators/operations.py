@@ -193,3 +193,78 @@ def busiest_plate(vehicles: DataFrame, trips: DataFrame) -> DataFrame:
         .agg(F.sum("_n").alias("_n"))
     )
     return per_plate.orderBy(F.col("_n").desc(), "plate").limit(1).select("plate")
+
+
+def consumption_vs_rated(vehicles: DataFrame, trips: DataFrame) -> DataFrame:
+    """Actual fuel use per vehicle against its rated consumption.
+
+    ``actual_l_per_100km`` is total litres over total km of the vehicle's
+    trips with a positive distance and known litres (a ratio of sums, so long
+    trips weigh more), rounded to 2 places. ``excess_pct`` is how far it lies
+    above (or below, negative) the rated value, to 1 place; NULL without a
+    rating or without usable trips. Most excessive first, then vehicle id.
+    """
+    usable = trips.where(
+        (F.col("distance_km") > 0) & F.col("fuel_liters").isNotNull() & F.col("vehicle_id").isNotNull()
+    )
+    totals = usable.groupBy(F.col("vehicle_id").alias("_vid")).agg(
+        F.count(F.lit(1)).alias("trip_count"),
+        F.sum("distance_km").alias("_km"),
+        F.sum("fuel_liters").alias("_liters"),
+    )
+    joined = vehicles.select("id", "plate", "model", "rated_consumption").join(
+        totals, F.col("id") == F.col("_vid"), "inner"
+    )
+    actual = F.try_divide(F.col("_liters") * F.lit(100), F.col("_km"))
+    excess = F.try_divide((actual - F.col("rated_consumption")) * F.lit(100),
+                          F.col("rated_consumption"))
+    return joined.select(
+        F.col("id").alias("vehicle_id"),
+        "plate",
+        "model",
+        "rated_consumption",
+        "trip_count",
+        round_2dp(actual).alias("actual_l_per_100km"),
+        F.round(excess, 1).cast(T.DoubleType()).alias("excess_pct"),
+    ).orderBy(F.col("excess_pct").desc_nulls_last(), "vehicle_id")
+
+
+def driver_trip_history(trips: DataFrame, vehicles: DataFrame, driver) -> DataFrame:
+    """Every trip of one driver id, newest departure first, with the vehicle's plate.
+
+    ``driver`` is a driver id, or a one-column DataFrame of ids (used to pick
+    a driver lazily without a driver-side round trip).
+    """
+    if isinstance(driver, DataFrame):
+        mine = trips.join(driver.select(F.col(driver.columns[0]).alias("driver_id")),
+                          "driver_id", "left_semi")
+    else:
+        mine = trips.where(F.col("driver_id") == F.lit(driver))
+    plated = mine.join(
+        vehicles.select(F.col("id").alias("_vid"), "plate"),
+        F.col("vehicle_id") == F.col("_vid"),
+        "left",
+    )
+    return plated.select(
+        F.col("id").alias("trip_id"),
+        "driver_id",
+        "vehicle_id",
+        "plate",
+        "departed_at",
+        "origin",
+        "destination",
+        "distance_km",
+        "fuel_cost",
+    ).orderBy(F.col("departed_at").desc_nulls_last(), F.col("trip_id").desc())
+
+
+def busiest_driver(trips: DataFrame) -> DataFrame:
+    """One-row DataFrame with the driver id that has the most trips (lowest id on ties)."""
+    return (
+        trips.where(F.col("driver_id").isNotNull())
+        .groupBy("driver_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .orderBy(F.col("_n").desc(), "driver_id")
+        .limit(1)
+        .select("driver_id")
+    )
