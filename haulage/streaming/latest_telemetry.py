@@ -5,6 +5,10 @@ time and reading id, grouped by vehicle. Spark keeps one state row per
 vehicle in its checkpointed state store and emits only the vehicles that
 changed (update mode). The result does not depend on arrival order, copies
 change nothing, and readings after ``as_of`` never enter.
+
+The state store has as many partitions as ``spark.sql.shuffle.partitions``
+when the query first starts (streams run without adaptive execution), and a
+restart keeps that number; size it to the expected number of keys.
 """
 
 from __future__ import annotations

@@ -6,6 +6,10 @@ That fold lives in Spark's checkpointed state store, so a resolution closes
 an alert for good, across restarts, even if an open copy arrives later. Each
 micro-batch upserts the alerts that are open and deletes the ones that closed.
 Alert age is computed when the documents are read.
+
+The state store has as many partitions as ``spark.sql.shuffle.partitions``
+when the query first starts (streams run without adaptive execution), and a
+restart keeps that number; size it to the expected number of keys.
 """
 
 from __future__ import annotations
