@@ -235,8 +235,18 @@ def typed_rows(parsed: DataFrame, table: str) -> DataFrame:
 
 def winning_lines(parsed: DataFrame) -> DataFrame:
     """Per (table, id) the accepted line that wins: latest arrival, then highest line."""
+    return winning_lines_of(
+        parsed.where(F.col("accepted")).select(
+            "table_name", "record_id", "file_path", "line_no", "arrived_at"
+        )
+    )
+
+
+def winning_lines_of(candidates: DataFrame) -> DataFrame:
+    """Reduce candidate lines (table_name, record_id, file_path, line_no,
+    arrived_at) to the winner per (table, id); winners merge with new lines."""
     return (
-        parsed.where(F.col("accepted"))
+        candidates
         .groupBy("table_name", "record_id")
         .agg(F.max(F.struct("arrived_at", "line_no", "file_path")).alias("_w"))
         .select(

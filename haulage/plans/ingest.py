@@ -34,14 +34,14 @@ LINES_SCHEMA = (
 )
 
 
-def _committed_batches(spark: SparkSession, store_dir: str) -> list[str]:
+def committed_batches(spark: SparkSession, store_dir: str) -> list[str]:
     """Batch folders whose ``lines`` table was completely written."""
     markers = versions.glob(spark, f"{store_dir}/batches/*/lines/_SUCCESS")
     return [m.rsplit("/lines/_SUCCESS", 1)[0] for m in markers]
 
 
 def _read_batches(spark: SparkSession, store_dir: str, part: str, schema: str) -> DataFrame:
-    paths = [f"{b}/{part}" for b in _committed_batches(spark, store_dir)]
+    paths = [f"{b}/{part}" for b in committed_batches(spark, store_dir)]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
@@ -57,6 +57,13 @@ def committed_parsed(spark: SparkSession, store_dir: str) -> DataFrame:
     return _read_batches(spark, store_dir, "parsed", PARSED_SCHEMA)
 
 
+def batch_parsed(spark: SparkSession, batch_dirs: list[str]) -> DataFrame:
+    """Classified lines of the given committed batch folders."""
+    if not batch_dirs:
+        return spark.createDataFrame([], PARSED_SCHEMA)
+    return spark.read.schema(PARSED_SCHEMA).parquet(*[f"{b}/parsed" for b in batch_dirs])
+
+
 def ingest_batch(spark: SparkSession, drops: DataFrame, store_dir: str) -> bool:
     """Parse the files of ``drops`` not yet committed into one new batch.
 

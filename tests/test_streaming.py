@@ -114,3 +114,45 @@ def test_status_documents_follow_corrections_and_keep_idle_vehicles(spark):
     assert norm_rows(got.collect()) == norm_rows(batch.collect())
     locations = {r.vehicle_id: r.location for r in got.collect()}
     assert locations == {1: "Y", 2: "X", 3: "Base"}
+
+
+def test_csv_stream_merges_incrementally_and_catches_up(spark):
+    from haulage.plans import ingest
+    from haulage.streaming import csv_drops as csv_stream
+
+    # made-up delivered lines for the test, one file per drop
+    def lines(path, arrived, rows):
+        return [(path, i + 1, text, ts(arrived)) for i, text in enumerate(rows)]
+
+    header = "id,nome,salario"
+    drops = [
+        lines("landing/d1/lote-000/motoristas.csv", "2024-01-01 02:00:00",
+              [header, "1,Ana,3000.5", "2,Bia,oops", "9,Caio,2900"]),
+        lines("landing/d2/lote-000/motoristas.csv", "2024-01-02 02:00:00",
+              [header, "1,Ana Souza,3100", "3,Davi,"]),
+    ]
+    base = {
+        "vehicles": spark.createDataFrame([], schemas.VEHICLES),
+        "drivers": spark.createDataFrame([(1, "Ana", None), (2, "Bia", None)], schemas.DRIVERS),
+        "trips": spark.createDataFrame([], schemas.TRIPS),
+        "vehicle_events": spark.createDataFrame([], schemas.VEHICLE_EVENTS),
+    }
+    root = config.new_run_dir(spark, "test-csv-stream")
+    store, landing, checkpoint = f"{root}/store", f"{root}/landing", f"{root}/checkpoint"
+    # A stop after ingesting the first file but before merging it.
+    first = spark.createDataFrame(drops[0], schemas.CSV_DROPS)
+    assert ingest.ingest_batch(spark, first, store)
+    for rows in drops:
+        spark.createDataFrame(rows, schemas.CSV_DROPS).coalesce(1).write.mode("append").parquet(landing)
+        csv_stream.stream_csv_drops(read_stream(spark, landing, schemas.CSV_DROPS), base, store,
+                                    checkpoint)
+    actions = {(r.table_name, r.record_id): (r.action, r.line_no)
+               for r in csv_stream.merge_actions(spark, store, base).collect()}
+    assert actions == {("drivers", 1): ("update", 2), ("drivers", 9): ("insert", 4),
+                       ("drivers", 3): ("insert", 3)}
+    merged = {r.id: (r.name, r.salary) for r in
+              csv_stream.merged_tables(spark, store, base)["drivers"].collect()}
+    assert merged == {1: ("Ana Souza", 3100), 2: ("Bia", None), 9: ("Caio", 2900), 3: ("Davi", None)}
+    batch = {(r.table_name, r.record_id): (r.action, r.line_no)
+             for r in ingest.apply_batches(spark, store, base, write=False).collect()}
+    assert batch == actions
