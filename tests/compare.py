@@ -49,13 +49,13 @@ def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
         con.close()
 
 
-def diff(spark_rows: list[tuple], oracle_rows: list[tuple], limit: int = 5) -> str:
+def diff(spark_rows: list[tuple], expected_rows: list[tuple], limit: int = 5) -> str:
     a = {}
     for r in spark_rows:
         a[r] = a.get(r, 0) + 1
     b = {}
-    for r in oracle_rows:
+    for r in expected_rows:
         b[r] = b.get(r, 0) + 1
     only_spark = [r for r in a if a[r] != b.get(r, 0)][:limit]
-    only_oracle = [r for r in b if b[r] != a.get(r, 0)][:limit]
-    return f"spark-only {only_spark}\noracle-only {only_oracle}"
+    only_expected = [r for r in b if b[r] != a.get(r, 0)][:limit]
+    return f"spark-only {only_spark}\nexpected-only {only_expected}"

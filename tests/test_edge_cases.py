@@ -1,4 +1,7 @@
-"""Hand-built rows for the rules the reports state, odd rows included."""
+"""Hand-built rows for the rules the reports state, odd rows included.
+
+Every row here (plates, names, trips, events) is made up for the tests.
+"""
 
 import datetime as dt
 from decimal import Decimal

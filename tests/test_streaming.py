@@ -1,4 +1,7 @@
-"""Streaming jobs over small made-up feeds, with a stop and restart between drops."""
+"""Streaming jobs over small made-up feeds, with a stop and restart between drops.
+
+Every row here is made up for the tests.
+"""
 
 import datetime as dt
 
