@@ -9,7 +9,8 @@ batch (``snapshots.arrival_bounds``). Each trip id counts once, with its
 first on-time version; the ids already counted are kept as an append-only
 log partitioned by a hash bucket of the id, so a batch reads only the buckets
 its own ids fall in, and the per-day totals as a small table, both published
-per batch.
+per batch. The late rows a batch leaves out are kept too, as a quarantine
+table, so that nothing is dropped silently.
 """
 
 from __future__ import annotations
@@ -51,6 +52,9 @@ def stream_daily_activity(
             F.col("departed_at").isNotNull()
             & (F.col("bound").isNull() | (F.col("departed_at") >= F.col("bound")))
         )
+        late = bounded.where(F.col("departed_at") < F.col("bound")).select(
+            F.col("id").alias("trip_id"), "departed_at", "received_at", "bound"
+        )
         first = on_time.groupBy("id").agg(
             F.min_by(F.struct("departed_at", "distance_km"), F.col("received_at")).alias("f")
         ).select("id", "f.departed_at", "f.distance_km")
@@ -64,6 +68,7 @@ def stream_daily_activity(
             )
             first = first.join(counted.select("id", "_ib"), ["id", "_ib"], "left_anti")
 
+        late.write.parquet(f"{root}/late_rows/batch={name}")
         first.write.partitionBy("_ib").parquet(f"{root}/counted_ids/batch={name}")
         new_rows = spark.read.schema(COUNTED_SCHEMA.replace(", batch string", "")).parquet(
             f"{root}/counted_ids/batch={name}"
@@ -90,6 +95,17 @@ def stream_daily_activity(
     return common.run(writer, checkpoint, until_done)
 
 
+def late_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows the counter left out as late, from every committed batch."""
+    markers = [m["marker"] for m in common.committed(spark, root) if m.get("logged")]
+    schema = "trip_id bigint, departed_at timestamp_ntz, received_at timestamp_ntz, bound timestamp_ntz"
+    if not markers:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema + ", batch string").parquet(f"{root}/late_rows").where(
+        F.col("batch").isin(markers)
+    ).drop("batch").orderBy("received_at", "trip_id")
+
+
 def current_days(spark: SparkSession, root: str) -> DataFrame:
     """Per-day trips and km as of the last committed batch."""
     marker = common.latest(spark, root)
