@@ -480,6 +480,18 @@ def nightly_refresh(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFr
 
 # Further fleet reports ------------------------------------------------------------
 
+def vehicle_360_for_plate(
+    spark: SparkSession, tables_dir: str, as_of=AS_OF, plate: str | None = None
+) -> DataFrame:
+    """The consolidated row(s) of one plate, ranked across the whole fleet first;
+    by default the plate with the most trips."""
+    t = _t(spark, tables_dir)
+    trips = _trips(t, ("vehicle_id", "departed_at", "destination", "distance_km", "fuel_cost"))
+    view = documents.vehicle_360(t.vehicles, trips, _alerts(t, as_of))
+    chosen = plate if plate is not None else operations.busiest_plate(t.vehicles, trips)
+    return documents.vehicle_360_for_plate(view, chosen)
+
+
 def consumption_vs_rated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Actual litres per 100 km of each vehicle against its rated consumption."""
     t = _t(spark, tables_dir)

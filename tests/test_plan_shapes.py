@@ -17,7 +17,7 @@ LAZY_REPORTS = [
     "fleet_overview", "vehicles_on_trip", "on_trip_drivers", "unassigned_high_alerts",
     "dashboard_lookup", "status_share", "alerts_by_priority", "location_table", "map_points",
     "vehicle_360", "check_constraints", "find_orphans", "table_counts", "telemetry_readings",
-    "consumption_vs_rated", "driver_trip_history",
+    "consumption_vs_rated", "driver_trip_history", "vehicle_360_for_plate",
 ]
 
 
