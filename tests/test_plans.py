@@ -138,3 +138,16 @@ def test_load_fleet_from_source_csv_files(spark, tables):
         spark, csv_dir, config.new_run_dir(spark, "test-load-csv")).collect()}
     assert report["trips"].rows_in == feeds.current_trips(tables.trips).count()
     assert not report["vehicles"].published
+
+
+def test_jdbc_read_is_partitioned_by_id_ranges(spark):
+    from haulage import schemas
+    from haulage.sources import jdbc
+
+    # made-up rows for the test
+    drivers = spark.createDataFrame([(i, f"d{i}", None) for i in range(1, 101)], schemas.DRIVERS)
+    url = round_trips.derby_memory_url()
+    jdbc.write_jdbc({"drivers": drivers}, url, round_trips.DERBY)
+    back = jdbc.read_jdbc(spark, url, "drivers", round_trips.DERBY, partitions=4)
+    assert back.rdd.getNumPartitions() == 4
+    assert sorted(r.id for r in back.collect()) == list(range(1, 101))
