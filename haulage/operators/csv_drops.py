@@ -24,8 +24,10 @@ from haulage import schemas
 # Reasons a line is rejected, in the order they are checked.
 REASONS = ("empty", "header", "field_count", "id", "type")
 
-# One field: a quoted run (with doubled quotes inside) or anything up to a comma.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One field after its comma: a quoted run (with doubled quotes inside) or
+# anything up to the next comma. The line gets a leading comma, so every match
+# consumes at least that comma and an empty first field is not skipped.
+_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 _INT = r"^[+-]?[0-9]+$"
 _DEC = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
@@ -60,7 +62,7 @@ SPECS = _column_specs()
 
 def split_fields(text: Column) -> Column:
     """Split a CSV line into unquoted fields (RFC 4180 quoting)."""
-    raw = F.regexp_extract_all(text, F.lit(_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(

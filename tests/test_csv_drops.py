@@ -139,3 +139,25 @@ def test_rerun_skips_committed_files_and_changes_nothing(spark, delivered):
     after = sorted(ingest.committed_lines(spark, store).collect())
     assert before == after
     assert len(after) == drops.count() - drops.select("file_path").distinct().count()
+
+
+def test_empty_leading_and_trailing_fields(spark):
+    # made-up delivered lines for the test
+    rows = [
+        ("landing/x/lote-000/motoristas.csv", 1, "id,nome,salario", dt.datetime(2024, 1, 1)),
+        ("landing/x/lote-000/motoristas.csv", 2, ",Ana,3000", dt.datetime(2024, 1, 1)),
+        ("landing/x/lote-000/motoristas.csv", 3, "7,,", dt.datetime(2024, 1, 1)),
+        ("landing/x/lote-000/motoristas.csv", 4, '8,"Silva, Bia",', dt.datetime(2024, 1, 1)),
+        ("landing/x/lote-000/motoristas.csv", 5, "9,Caio", dt.datetime(2024, 1, 1)),
+    ]
+    from haulage.operators import csv_drops
+
+    parsed = {r.line_no: (r.reason, list(r.fields), r.record_id) for r in
+              csv_drops.parse_lines(spark.createDataFrame(rows, schemas.CSV_DROPS)).collect()}
+    assert parsed[2] == ("id", ["", "Ana", "3000"], None)
+    assert parsed[3] == (None, ["7", "", ""], 7)
+    assert parsed[4] == (None, ["8", "Silva, Bia", ""], 8)
+    assert parsed[5][0] == "field_count"
+    typed = {r.id: (r.name, r.salary) for r in csv_drops.typed_rows(
+        csv_drops.parse_lines(spark.createDataFrame(rows, schemas.CSV_DROPS)), "drivers").collect()}
+    assert typed == {7: (None, None), 8: ("Silva, Bia", None)}
