@@ -34,3 +34,42 @@ def test_split_fields_reads_what_the_csv_module_writes(spark, rows):
     df = spark.createDataFrame([(line,) for line in lines], "line string")
     got = [list(r.f) for r in df.select(split_fields(df.line).alias("f")).collect()]
     assert got == [next(csv.reader([line])) if line else [""] for line in lines]
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.integers(min_value=-20, max_value=20)), min_size=1,
+                max_size=120),
+       st.integers(min_value=1, max_value=9))
+def test_rank_and_row_numbers_match_python(spark, values, parts):
+    from haulage.functions import exclusive_prefix, rank_ascending, row_numbers
+
+    df = spark.createDataFrame(list(enumerate(values)), "k long, v long")
+    ranks = {r.k: r.r for r in rank_ascending(df, "v", "r", partitions=parts).collect()}
+    key = [(v is not None, v if v is not None else 0) for v in values]
+    for k, v in enumerate(values):
+        assert ranks[k] == 1 + sum(1 for other in key if other < key[k])
+    numbered = row_numbers(df, ["v", "k"], "n", partitions=parts).collect()
+    in_order = sorted(range(len(values)), key=lambda k: (key[k], k))
+    assert [r.k for r in sorted(numbered, key=lambda r: r.n)] == in_order
+    running = {r.k: r.m for r in exclusive_prefix(df.fillna(0, ["v"]), ["k"], "v", "max", "m",
+                                                  partitions=parts).collect()}
+    for k in range(len(values)):
+        earlier = [v or 0 for v in values[:k]]
+        assert running[k] == (max(earlier) if earlier else None)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.integers(min_value=0, max_value=5000),
+                          st.integers(min_value=1, max_value=5000)), min_size=1, max_size=80))
+def test_percent_rounds_exact_halves_to_even(spark, pairs):
+    import decimal
+
+    from pyspark.sql import functions as F
+
+    from haulage.operators.snapshots import percent_1dp
+
+    df = spark.createDataFrame(pairs, "part long, whole long")
+    got = [r.p for r in df.select(percent_1dp(F.col("part"), F.col("whole")).alias("p")).collect()]
+    want = [float((decimal.Decimal(100 * a) / decimal.Decimal(b)).quantize(
+        decimal.Decimal("0.1"), rounding=decimal.ROUND_HALF_EVEN)) for a, b in pairs]
+    assert got == want
