@@ -73,3 +73,50 @@ def test_percent_rounds_exact_halves_to_even(spark, pairs):
     want = [float((decimal.Decimal(100 * a) / decimal.Decimal(b)).quantize(
         decimal.Decimal("0.1"), rounding=decimal.ROUND_HALF_EVEN)) for a, b in pairs]
     assert got == want
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.integers(min_value=1, max_value=15),        # trip id
+                          st.one_of(st.none(), st.integers(0, 400)),   # departure hour
+                          st.integers(0, 60)),                         # arrival step
+                min_size=1, max_size=60))
+def test_lateness_rule_matches_a_sequential_scan(spark, rows):
+    from haulage import schemas
+    from haulage.operators import snapshots
+
+    base = dt.datetime(2024, 1, 1)
+    full = {}
+    for trip, dep, arr in rows:
+        d = {f.name: None for f in schemas.TRIPS.fields}
+        d.update(id=trip, distance_km=dep, received_at=base + dt.timedelta(hours=arr),
+                 departed_at=None if dep is None else base + dt.timedelta(hours=dep))
+        full[(trip, arr)] = tuple(d[f.name] for f in schemas.TRIPS.fields)
+    trips = spark.createDataFrame(list(full.values()), schemas.TRIPS)
+
+    # Sequential reference: walk arrivals in order, rows with one arrival time together.
+    by_time = {}
+    for (trip, arr), row in full.items():
+        by_time.setdefault(arr, []).append(row)
+    seen, late, counted, days = None, set(), set(), {}
+    for arr in sorted(by_time):
+        group = by_time[arr]
+        bound = None if seen is None else seen - dt.timedelta(days=2)
+        for row in sorted(group):
+            trip, dep = row[0], row[3]
+            if dep is None:
+                continue
+            if bound is not None and dep < bound:
+                late.add((trip, row[11]))
+            elif trip not in counted:
+                counted.add(trip)
+                key = dep.date()
+                n, km = days.get(key, (0, 0))
+                days[key] = (n + 1, km + (row[7] or 0))
+        deps = [r[3] for r in group if r[3] is not None]
+        if deps:
+            seen = max([seen] + deps) if seen else max(deps)
+
+    got_late = {(r.trip_id, r.received_at) for r in snapshots.late_trip_rows(trips).collect()}
+    assert got_late == late
+    got_days = {r.day: (r.trips, r.km) for r in snapshots.on_time_daily_activity(trips).collect()}
+    assert got_days == days
