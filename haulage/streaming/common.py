@@ -55,19 +55,18 @@ def write_marker(spark: SparkSession, root: str, name: str, fields: dict[str, st
     )
 
 
-def committed(spark: SparkSession, root: str) -> list[dict]:
-    """Markers of all committed batches, oldest first (read in one pass)."""
-    done = [m.rsplit("/_SUCCESS", 1)[0]
+def committed_names(spark: SparkSession, root: str) -> list[str]:
+    """Names of all committed batches, oldest first (a listing; no file is read)."""
+    return [m.rsplit("/_SUCCESS", 1)[0].rsplit("/", 1)[-1]
             for m in versions.glob(spark, f"{root}/_published/*/_SUCCESS")]
-    if not done:
-        return []
-    rows = [r.asDict() for r in spark.read.json(done).collect()]
-    return sorted(rows, key=lambda r: r["marker"])
 
 
 def latest(spark: SparkSession, root: str) -> dict | None:
-    done = committed(spark, root)
-    return done[-1] if done else None
+    """The newest committed batch's marker, or None before the first batch."""
+    names = committed_names(spark, root)
+    if not names:
+        return None
+    return spark.read.json(f"{root}/_published/{names[-1]}").first().asDict()
 
 
 def run(query_builder, checkpoint: str, until_done: bool = True) -> StreamingQuery:

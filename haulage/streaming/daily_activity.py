@@ -39,8 +39,8 @@ def stream_daily_activity(
         spark = batch.sparkSession
         if common.batch_committed(spark, root, batch_id):
             return
-        markers = common.committed(spark, root)
-        prev = markers[-1] if markers else None
+        prev = common.latest(spark, root)
+        logged = [n for n in common.committed_names(spark, root) if n.startswith("b-")]
         seen = prev.get("max_departed") if prev else None
 
         rows = batch.dropDuplicates(["id", "received_at"])
@@ -60,7 +60,6 @@ def stream_daily_activity(
         ).select("id", "f.departed_at", "f.distance_km")
         name = f"{common.batch_name(batch_id)}-{uuid.uuid4().hex[:8]}"
         first = first.withColumn("_ib", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
-        logged = [m["marker"] for m in markers if m.get("logged")]
         if logged:
             wanted = [r[0] for r in first.select("_ib").distinct().collect()]
             counted = spark.read.schema(COUNTED_SCHEMA).parquet(f"{root}/counted_ids").where(
@@ -97,7 +96,7 @@ def stream_daily_activity(
 
 def late_rows(spark: SparkSession, root: str) -> DataFrame:
     """Rows the counter left out as late, from every committed batch."""
-    markers = [m["marker"] for m in common.committed(spark, root) if m.get("logged")]
+    markers = [n for n in common.committed_names(spark, root) if n.startswith("b-")]
     schema = "trip_id bigint, departed_at timestamp_ntz, received_at timestamp_ntz, bound timestamp_ntz"
     if not markers:
         return spark.createDataFrame([], schema)

@@ -92,10 +92,9 @@ def stream_vehicle_status(
         spark = batch.sparkSession
         if common.batch_committed(spark, root, batch_id):
             return
-        markers = common.committed(spark, root)
-        prev = markers[-1]
+        prev = common.latest(spark, root)
         name = f"{common.batch_name(batch_id)}-{uuid.uuid4().hex[:8]}"
-        logged = [m["marker"] for m in markers if m.get("logged")]
+        logged = [n for n in common.committed_names(spark, root) if n.startswith("b-")]
 
         rows = batch.dropDuplicates(["id", "received_at"]).select(
             *trip_cols, _bucket("id", buckets).alias("_ib"), _bucket("vehicle_id", buckets).alias("_vb")
