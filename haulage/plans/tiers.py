@@ -12,6 +12,9 @@ from haulage.operators import snapshots, warehouse
 from haulage.sources import catalog, documents, versions
 
 WAREHOUSE_TABLES = ("vehicles", "drivers", "trips")
+# Trips and vehicles share a bucketing on the vehicle id, so the per-vehicle
+# view aggregates and joins them without shuffling either table.
+BUCKETING = {"vehicles": "id", "trips": "vehicle_id"}
 
 
 def build_warehouse_tier(
@@ -19,12 +22,13 @@ def build_warehouse_tier(
     tables: dict[str, DataFrame],
     root: str,
     namespace: str = "fleet_dw",
+    buckets: int = 16,
 ) -> DataFrame:
     """Replace the warehouse tables and publish the three analytical views.
 
     Loads vehicles, drivers and trips (current versions); events are not
     loaded. Each table is dropped and recreated over a new folder under
-    ``root``; then ``monthly_summary``, ``vehicle_analysis`` and
+    ``root`` (trips and vehicles bucketed on the vehicle id); then ``monthly_summary``, ``vehicle_analysis`` and
     ``driver_performance`` are published as views over the loaded tables.
     Returns table_name and rows written.
     """
@@ -32,7 +36,9 @@ def build_warehouse_tier(
     version = versions.new_version(f"{root}/tables")
     written = []
     for name in WAREHOUSE_TABLES:
-        rows = catalog.replace_table(tables[name], namespace, name, f"{version}/{name}")
+        rows = catalog.replace_table(
+            tables[name], namespace, name, f"{version}/{name}", BUCKETING.get(name), buckets
+        )
         written.append((name, rows))
 
     def table(name: str) -> DataFrame:
