@@ -16,7 +16,6 @@ stopped half way has no ``lines`` folder and is simply redone under a new name.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
