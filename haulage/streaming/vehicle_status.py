@@ -18,6 +18,11 @@ vehicle or departure time can invalidate a pick; for those rare trips the
 vehicles involved are rebuilt from the logs, reading just the buckets their
 ids and vehicles hash to. Then only the vehicles whose picks changed get new
 documents, and the documents are upserted by vehicle id.
+
+Every ``compact_every`` batches the two logs are rewritten as one compacted
+copy (one folder per bucket) that the batch's commit marker names; later
+batches read that copy plus the batches after it, so the number of files a
+lookup lists stays bounded. Older folders are left in place, unread.
 """
 
 from __future__ import annotations
@@ -82,6 +87,7 @@ def stream_vehicle_status(
     checkpoint: str,
     until_done: bool = True,
     buckets: int = BUCKETS,
+    compact_every: int = 32,
 ):
     """Run the stream of trip rows into the status document table under ``root``."""
     spark = trips.sparkSession
@@ -94,7 +100,11 @@ def stream_vehicle_status(
             return
         prev = common.latest(spark, root)
         name = f"{common.batch_name(batch_id)}-{uuid.uuid4().hex[:8]}"
-        logged = [n for n in common.committed_names(spark, root) if n.startswith("b-")]
+        compacted = prev.get("compacted") or ""
+        upto = compacted[len("c-"):]
+        logged = ([compacted] if compacted else []) + [
+            n for n in common.committed_names(spark, root) if n.startswith("b-") and n > upto
+        ]
 
         rows = batch.dropDuplicates(["id", "received_at"]).select(
             *trip_cols, _bucket("id", buckets).alias("_ib"), _bucket("vehicle_id", buckets).alias("_vb")
@@ -160,13 +170,27 @@ def stream_vehicle_status(
         before = spark.read.schema(schemas.VEHICLE_STATUS_DOC).parquet(prev["docs"])
         docs_folder = common.new_batch_folder(root, "docs", batch_id)
         documents.upsert_documents(before, updated, "vehicle_id").write.parquet(docs_folder)
-        common.write_marker(spark, root, name,
-                            {"docs": docs_folder, "picks": picks_folder, "logged": "yes"})
+        fields = {"docs": docs_folder, "picks": picks_folder, "compacted": compacted}
+        if len(batches) - (1 if compacted else 0) >= compact_every:
+            fields["compacted"] = _compact(spark, root, batches, name)
+        common.write_marker(spark, root, name, fields)
 
     writer = trips.writeStream.foreachBatch(process)
     return common.run(writer, checkpoint, until_done)
 
 
+def _compact(spark: SparkSession, root: str, batches: list[str], name: str) -> str:
+    """Rewrite the logs of ``batches`` as one copy, one folder per bucket."""
+    label = f"c-{name}"
+    for log, schema, bucket in (("trip_log", TRIP_LOG_SCHEMA, "_ib"),
+                                ("vehicle_trips", VEHICLE_TRIPS_SCHEMA, "_vb")):
+        rows = spark.read.schema(schema).parquet(f"{root}/{log}").where(
+            F.col("batch").isin(batches)
+        ).drop("batch")
+        rows.repartition(bucket).write.partitionBy(bucket).parquet(f"{root}/{log}/batch={label}")
+    return label
+
+
 def _rebuild(spark: SparkSession, root: str, batches: list[str], vehicle_ids: list[int],
              buckets: int, trip_cols: list[str]) -> DataFrame:
     """Picks of the given vehicles recomputed from every version of their trips.

@@ -109,7 +109,7 @@ def test_status_documents_follow_corrections_and_keep_idle_vehicles(spark):
     ]
     sink = _drive(spark, schemas.TRIPS, drops,
                   lambda s, sink, cp: vehicle_status.stream_vehicle_status(
-                      s, vehicles, drivers, None, AS_OF, sink, cp))
+                      s, vehicles, drivers, None, AS_OF, sink, cp, compact_every=2))
     got = vehicle_status.current_documents(spark, sink).drop("updated_at")
     everything = spark.createDataFrame([r for d in drops for r in d], schemas.TRIPS)
     batch = snapshots.vehicle_status(vehicles, feeds.current_trips(everything), drivers,
