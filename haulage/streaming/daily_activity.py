@@ -10,7 +10,9 @@ first on-time version; the ids already counted are kept as an append-only
 log partitioned by a hash bucket of the id, so a batch reads only the buckets
 its own ids fall in, and the per-day totals as a small table, both published
 per batch. The late rows a batch leaves out are kept too, as a quarantine
-table, so that nothing is dropped silently.
+table, so that nothing is dropped silently. Every ``compact_every`` batches
+the id log is rewritten as one compacted copy per bucket, named by that
+batch's commit marker, so lookups list a bounded number of files.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ BUCKETS = 16
 
 def stream_daily_activity(
     trips: DataFrame, root: str, checkpoint: str, lateness: str = "2 days",
-    until_done: bool = True, buckets: int = BUCKETS,
+    until_done: bool = True, buckets: int = BUCKETS, compact_every: int = 32,
 ):
     """Run the trip stream into the per-day counter under ``root``."""
 
@@ -40,7 +42,11 @@ def stream_daily_activity(
         if common.batch_committed(spark, root, batch_id):
             return
         prev = common.latest(spark, root)
-        logged = [n for n in common.committed_names(spark, root) if n.startswith("b-")]
+        compacted = (prev.get("compacted") if prev else "") or ""
+        upto = compacted[len("c-"):]
+        logged = ([compacted] if compacted else []) + [
+            n for n in common.committed_names(spark, root) if n.startswith("b-") and n > upto
+        ]
         seen = prev.get("max_departed") if prev else None
 
         rows = batch.dropDuplicates(["id", "received_at"])
@@ -87,8 +93,16 @@ def stream_daily_activity(
         batch_max = rows.agg(F.max("departed_at").alias("m")).first()["m"]
         candidates = [v for v in (seen, batch_max.isoformat(sep=" ") if batch_max else None) if v]
         new_seen = max(candidates) if candidates else ""
-        common.write_marker(spark, root, name,
-                            {"days": days_folder, "max_departed": new_seen, "logged": "yes"})
+        fields = {"days": days_folder, "max_departed": new_seen, "compacted": compacted}
+        if len(logged) + 1 - (1 if compacted else 0) >= compact_every:
+            label = f"c-{name}"
+            spark.read.schema(COUNTED_SCHEMA).parquet(f"{root}/counted_ids").where(
+                F.col("batch").isin(logged + [name])
+            ).drop("batch").repartition("_ib").write.partitionBy("_ib").parquet(
+                f"{root}/counted_ids/batch={label}"
+            )
+            fields["compacted"] = label
+        common.write_marker(spark, root, name, fields)
 
     writer = trips.writeStream.foreachBatch(process)
     return common.run(writer, checkpoint, until_done)

@@ -83,7 +83,8 @@ def test_daily_counter_drops_late_rows_and_counts_each_trip_once(spark):
         mk([dict(id=3, departed_at=ts("2024-01-09 00:00:00"), received_at=ts("2024-01-10 04:00:00"))]),
     ]
     sink = _drive(spark, schemas.TRIPS, drops,
-                  lambda s, sink, cp: daily_activity.stream_daily_activity(s, sink, cp))
+                  lambda s, sink, cp: daily_activity.stream_daily_activity(
+                      s, sink, cp, compact_every=2))
     got = {r.day: (r.trips, r.km) for r in daily_activity.current_days(spark, sink).collect()}
     assert got == {dt.date(2024, 1, 10): (1, 10), dt.date(2024, 1, 9): (1, 10)}
     everything = spark.createDataFrame([r for d in drops for r in d], schemas.TRIPS)
