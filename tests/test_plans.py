@@ -151,3 +151,16 @@ def test_jdbc_read_is_partitioned_by_id_ranges(spark):
     back = jdbc.read_jdbc(spark, url, "drivers", round_trips.DERBY, partitions=4)
     assert back.rdd.getNumPartitions() == 4
     assert sorted(r.id for r in back.collect()) == list(range(1, 101))
+
+
+def test_csv_read_fails_on_a_malformed_row(spark):
+    import pytest as _pytest
+
+    from haulage.sources import csv_files
+
+    folder = config.new_run_dir(spark, "test-bad-csv")
+    # made-up file for the test: the second data row has a non-numeric id
+    spark.createDataFrame([("id,nome,salario",), ("1,Ana,3000.00",), ("x,Bia,2000.00",)],
+                          "value string").coalesce(1).write.text(folder)
+    with _pytest.raises(Exception):
+        csv_files.read_csv(spark, folder, "drivers").collect()
