@@ -43,3 +43,22 @@ def test_upsert_replaces_whole_documents_by_key(spark):
     updates = spark.createDataFrame([(2, None, 21), (3, "c", 30)], "k int, s string, n int")
     got = sorted(tuple(r) for r in documents.upsert_documents(current, updates, "k").collect())
     assert got == [(1, "a", 10), (2, None, 21), (3, "c", 30)]
+
+
+def test_absent_and_null_assignee_both_read_as_unassigned(spark):
+    from haulage.operators import documents as doc_queries
+    from haulage.sources import versions as v
+
+    root = config.new_run_dir(spark, "test-alert-json")
+    version = v.new_version(root)
+    # made-up alert documents for the test: one with a null assignee, one without the field
+    spark.createDataFrame(
+        [('{"event_id": 1, "priority": "Alta", "assignee": null, "created_at": "2024-01-01T00:00:00"}',),
+         ('{"event_id": 2, "priority": "Alta", "created_at": "2024-01-02T00:00:00"}',),
+         ('{"event_id": 3, "priority": "Alta", "assignee": "", "created_at": "2024-01-03T00:00:00"}',)],
+        "value string",
+    ).coalesce(1).write.text(version)
+    v.publish(spark, root, version)
+    alerts = documents.read_collection(spark, root, schemas.ALERT_DOC)
+    got = [r.event_id for r in doc_queries.unassigned_high_alerts(alerts).collect()]
+    assert got == [2, 1]
