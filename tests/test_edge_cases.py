@@ -334,3 +334,32 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
         assert rows[0].mismatched_rows == 0
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_load_checks_report_each_violation_and_allow_null_keys(spark):
+    from haulage import config
+    from haulage.operators import quality
+    from haulage.plans import load
+
+    vehicles = vehicles_df(spark, [dict(id=1, plate="AAA1A11"), dict(id=1, plate="BBB2B22"),
+                                   dict(id=2, plate="AAA1A11"), dict(id=3, plate="CCC3C333333")])
+    drivers = drivers_df(spark, [(1, None, None), (2, "Ana", None)])
+    trips = trips_df(spark, [dict(id=1, vehicle_id=99, driver_id=None),
+                             dict(id=2, vehicle_id=None, driver_id=2)])
+    events = events_df(spark, [])
+    tables = {"vehicles": vehicles, "drivers": drivers, "trips": trips, "vehicle_events": events}
+    found = {(r.table_name, r.rule, r.column_name, r.record_key, r.occurrences)
+             for r in quality.check_constraints(tables).collect()}
+    assert found == {
+        ("vehicles", "primary_key", "id", "1", 2),
+        ("vehicles", "unique", "plate", "AAA1A11", 2),
+        ("vehicles", "max_length", "plate", "3", 1),
+        ("drivers", "not_null", "name", "1", 1),
+    }
+    orphans = [(r.table_name, r.column_name, r.record_id, r.missing_id)
+               for r in quality.find_orphans(tables).collect()]
+    assert orphans == [("trips", "vehicle_id", 1, 99)]
+    report = load.load_fleet_snapshot(spark, tables, config.new_run_dir(spark, "test-k-load"))
+    assert {r.table_name: (r.violations, r.published) for r in report.collect()} == {
+        "vehicles": (3, False), "drivers": (1, False), "trips": (1, False),
+        "vehicle_events": (0, False)}
