@@ -120,3 +120,47 @@ def test_lateness_rule_matches_a_sequential_scan(spark, rows):
     assert got_late == late
     got_days = {r.day: (r.trips, r.km) for r in snapshots.on_time_daily_activity(trips).collect()}
     assert got_days == days
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 12),                            # event id
+                          st.integers(0, 30),                            # arrival step
+                          st.one_of(st.none(), st.booleans()),           # resolved
+                          st.integers(0, 3)),                            # a changing field
+                min_size=1, max_size=60))
+def test_feed_reductions_match_a_python_fold(spark, rows):
+    from haulage import schemas
+    from haulage.operators import feeds
+
+    base = dt.datetime(2024, 1, 1)
+    versions = {}
+    for eid, arr, resolved, prio in rows:
+        # one row per (id, arrival): rows equal in both are copies of one version
+        versions[(eid, arr)] = (resolved, f"p{prio}")
+    event_rows, trip_rows = [], []
+    for (eid, arr), (resolved, prio) in versions.items():
+        d = {f.name: None for f in schemas.VEHICLE_EVENTS.fields}
+        d.update(id=eid, resolved=resolved, priority=prio, received_at=base + dt.timedelta(hours=arr))
+        event_rows += [tuple(d[f.name] for f in schemas.VEHICLE_EVENTS.fields)] * 2
+        t = {f.name: None for f in schemas.TRIPS.fields}
+        t.update(id=eid, origin=prio, received_at=base + dt.timedelta(hours=arr))
+        trip_rows.append(tuple(t[f.name] for f in schemas.TRIPS.fields))
+    events = spark.createDataFrame(event_rows, schemas.VEHICLE_EVENTS)
+    trips = spark.createDataFrame(trip_rows, schemas.TRIPS)
+
+    want_events, want_trips = {}, {}
+    for eid in {e for e, _ in versions}:
+        history = sorted((arr, res, prio) for (e, arr), (res, prio) in versions.items() if e == eid)
+        last_arr, last_res, last_prio = history[-1]
+        any_true = any(res is True for _, res, _ in history)
+        reopened = any(r1 is True and r2 is False and a2 > a1
+                       for a1, r1, _ in history for a2, r2, _ in history)
+        want_events[eid] = (True if any_true else last_res, last_prio, reopened)
+        want_trips[eid] = (last_prio, len(history))
+
+    got_events = {r.id: (r.resolved, r.priority, r.ever_reopened)
+                  for r in feeds.current_events(events).collect()}
+    assert got_events == want_events
+    got_trips = {r.id: (r.origin, r.versions)
+                 for r in feeds.current_trips(trips, with_versions=True).collect()}
+    assert got_trips == want_trips
