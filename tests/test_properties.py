@@ -164,3 +164,22 @@ def test_feed_reductions_match_a_python_fold(spark, rows):
     got_trips = {r.id: (r.origin, r.versions)
                  for r in feeds.current_trips(trips, with_versions=True).collect()}
     assert got_trips == want_trips
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.integers(-10**9, 10**9), st.integers(-5000, 5000)), min_size=1,
+                max_size=80))
+def test_ratio_rounds_half_away_from_zero(spark, pairs):
+    import decimal
+
+    from pyspark.sql import functions as F
+
+    from haulage.functions import ratio_2dp
+
+    # cents of cost over km, as the per-vehicle and per-month ratios divide them
+    df = spark.createDataFrame([(c, k) for c, k in pairs], "cents long, km long").select(
+        (F.col("cents").cast("decimal(20,0)") / 100).cast("decimal(20,2)").alias("cost"), "km")
+    got = [r.x for r in df.select(ratio_2dp(F.col("cost"), F.col("km")).alias("x")).collect()]
+    want = [None if k == 0 else float((decimal.Decimal(c) / 100 / decimal.Decimal(k)).quantize(
+        decimal.Decimal("0.01"), rounding=decimal.ROUND_HALF_UP)) for c, k in pairs]
+    assert got == want
