@@ -57,13 +57,16 @@ def _unfinished(stars: DataFrame) -> bool:
 
 
 def candidate_components(
-    postings: DataFrame, verify: Callable[[DataFrame], DataFrame], hub_rounds: int = 3
+    postings: DataFrame, verify: Callable[[DataFrame], DataFrame], percent: int, hub_rounds: int = 3
 ) -> DataFrame:
-    """Components of nodes under a relation that needs a shared key.
+    """Components of sets linked by a Jaccard similarity of ``percent`` or more.
 
-    ``postings`` has ``key`` and ``node``; two nodes are candidates if they
-    share a key. ``verify`` takes distinct pairs ``a``, ``b`` and returns the
-    linked ones. Returns ``node`` and ``component`` for all linked nodes.
+    ``postings`` has ``key``, ``node``, ``size`` (of the node's set) and
+    ``common`` (the most elements that it can share with a set it meets under
+    this key). Two nodes are candidates if they share a key whose bounds allow a
+    link. ``verify`` takes distinct pairs ``a``,
+    ``b`` and returns the linked ones. Returns ``node`` and ``component`` for
+    all linked nodes.
 
     Comparing all candidates would take the square of a key's nodes. Instead,
     each round compares one node per key, its hub, with the key's others. A
@@ -71,43 +74,53 @@ def candidate_components(
     whose remaining nodes are all in one component are done, as no further
     link could change the result. After ``hub_rounds`` rounds, all pairs of
     different components that still share a key are compared, so that no link
-    between components is missed.
+    between components is missed. Pairs whose sizes rule out a link are never
+    formed: nodes of a key are first grouped by size, and groups are compared.
     """
     spark = postings.sparkSession
+    sizes = ["size", "common"]
+    several = postings.groupBy("key").agg(F.min("node").alias("x"), F.max("node").alias("y"))
     live = saved(
-        postings.join(
-            postings.groupBy("key").agg(F.min("node").alias("x"), F.max("node").alias("y"))
-            .where("x < y").select("key"),
-            "key", "left_semi",
-        ).select("key", "node", F.col("node").alias("component")),
+        postings.join(several.where("x < y").select("key"), "key", "left_semi").select(
+            "key", "node", *sizes, F.col("node").alias("component")
+        ),
         "postings",
     )
     id_type = live.schema["node"].dataType.simpleString()
     links = spark.createDataFrame([], f"a {id_type}, b {id_type}")
     parts = links.toDF("node", "component")
+    # The overlap is at most what both sets share with others.
+    possible = F.expr(f"(100 + {percent}) * least(common, hub_common) >= {percent} * (size + hub_size)")
     for turn in range(hub_rounds + 1):
         if live.isEmpty():
             break
         last = turn == hub_rounds
         if last:
-            others = live.select("key", F.col("node").alias("hub"), F.col("component").alias("hub_component"))
-            met = live.join(others, "key").where("component < hub_component")
+            kinds = live.select("key", *sizes).distinct()
+            near = kinds.join(_as_hub(kinds), "key").where(possible)
+            met = live.join(near, ["key", *sizes]).join(
+                _as_hub(live), ["key", "hub_size", "hub_common"]
+            ).where("component < hub_component")
         else:
-            hubs = live.groupBy("key").agg(F.min(F.struct("node", "component")).alias("h")).select(
-                "key", F.col("h.node").alias("hub"), F.col("h.component").alias("hub_component")
-            )
-            met = live.join(hubs, "key").where("component <> hub_component")
-        pairs = met.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+            # The hub is the node with the fewest elements of its own.
+            least = F.min(F.struct(F.expr("size - common").alias("own"), "node", *sizes, "component")).alias("h")
+            hubs = _as_hub(live.groupBy("key").agg(least).select("key", "h.node", *[f"h.{c}" for c in sizes], "h.component"))
+            met = live.join(hubs, "key").where(possible & F.expr("component <> hub_component"))
+        pairs = met.select(F.least("node", "hub_node").alias("a"), F.greatest("node", "hub_node").alias("b")).distinct()
         links = links.union(saved(verify(pairs).select("a", "b"), "links"))
         parts = connected_components(links)
         if last:
             break
-        rest = (
-            live.join(hubs.select("key", "hub"), "key").where("node <> hub").select("key", "node")
+        rest = saved(
+            live.drop("component").join(hubs.select("key", "hub_node"), "key").where("node <> hub_node").drop("hub_node")
             .join(parts, "node", "left")
-            .select("key", "node", F.coalesce("component", "node").alias("component"))
+            .select("key", "node", *sizes, F.coalesce("component", "node").alias("component")),
+            "postings",
         )
-        rest = saved(rest, "postings")
         still = rest.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"))
         live = saved(rest.join(still.where("x < y").select("key"), "key", "left_semi"), "postings")
     return parts
+
+
+def _as_hub(nodes: DataFrame) -> DataFrame:
+    return nodes.withColumnsRenamed({c: f"hub_{c}" for c in nodes.columns if c != "key"})

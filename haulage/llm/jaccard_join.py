@@ -46,23 +46,35 @@ def similar_documents(
     sets = saved(_prefixes(docs, width, percent), "prefixes")
 
     members = sets.where("size(prefix) > 0").groupBy("n_shingles", "prefix", "content").agg(
-        F.min("id").alias("node")
+        F.min("id").alias("node"), F.max("n_common").alias("common")
     )
     groups = saved(
         members.groupBy("n_shingles", "prefix").agg(F.min("node").alias("group"), F.count("*").alias("members")),
         "groups",
     )
-    keys = groups.select("group", "members", F.explode("prefix").alias("key"))
+    keys = groups.select("group", "members", F.posexplode("prefix").alias("before", "key"))
     shared = keys.groupBy("key").agg(F.sum("members").alias("n")).where("n > 1").select("key")
-    grouped = members.join(groups, ["n_shingles", "prefix"]).select("group", "node")
-    postings = keys.join(shared, "key", "left_semi").join(grouped, "group").select("key", "node")
+    grouped = members.join(groups, ["n_shingles", "prefix"]).select(
+        "group", "node", F.col("n_shingles").alias("size"), "common"
+    )
+    # Two sets overlap from their first common shingle on, so what comes before it does not count.
+    postings = keys.join(shared, "key", "left_semi").join(grouped, "group").select(
+        "key", "node", "size", (F.col("common") - F.col("before")).alias("common")
+    )
 
-    parts = candidate_components(postings, lambda pairs: verified_pairs(pairs, docs, width, percent))
+    parts = candidate_components(postings, lambda pairs: verified_pairs(pairs, docs, width, percent), percent)
     copies = (
         sets.where("size(prefix) > 0")
         .join(members, ["n_shingles", "prefix", "content"])
         .join(parts, "node", "left")
-        .select("id", F.coalesce("component", "node").alias("component"))
+        .select(
+            "id",
+            F.coalesce(
+                "component",
+                F.when(F.expr(f"{100 + percent} * n_common >= {2 * percent} * n_shingles"), F.col("node")),
+                "id",
+            ).alias("component"),
+        )
     )
     return sets.select("id", "n_shingles").join(copies, "id", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id")
@@ -136,11 +148,9 @@ def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return ranked.select(
         "id",
         "n_shingles",
+        F.size("ranks").cast("long").alias("n_common"),
         F.when(usable, F.expr("slice(ranks, 1, first)")).otherwise(F.expr("array()")).cast("array<long>").alias("prefix"),
-        # Where every shingle is shared, equal hashes mean equal sets.
-        F.when(F.expr("size(ranks) < n_shingles"), F.struct(F.col("id").alias("x"), F.lit(0).cast("long").alias("y")))
-        .otherwise(F.struct(F.xxhash64("ranks").alias("x"), F.xxhash64(F.lit(1), "ranks").alias("y")))
-        .alias("content"),
+        F.struct(F.xxhash64("ranks").alias("x"), F.xxhash64(F.lit(1), "ranks").alias("y")).alias("content"),
     )
 
 
