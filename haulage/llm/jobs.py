@@ -7,9 +7,13 @@ reads its whole tables and returns one row per item with short result columns.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from haulage.llm import jaccard_join
+from haulage import config
+from haulage.llm import decontamination, jaccard_join, packing, sharding, token_files
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -19,3 +23,46 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of documents whose 5-word shingle sets are at least 75 % alike."""
     return jaccard_join.similar_documents(_table(spark, tables_dir, "documents"))
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str, shards: int = 40) -> DataFrame:
+    """Shard and slot of every document, and its shard if there were one more."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return sharding.write_shards(docs, shards).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text") + 16, F.lit(16)).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        sharding.shard_of("doc_id", shards + 1, 17).alias("grown_shard"),
+    )
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that stand in a 10-word passage of a benchmark item."""
+    found = decontamination.find_passages(
+        _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
+    )
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def token_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as a compressed token file and read it back."""
+    path = config.new_run_dir(spark, "corpus-tokens")
+    token_files.write_token_file(_table(spark, tables_dir, "documents"), path, _tokenizer("byte_bpe_50k.json"))
+    return token_files.read_token_file(spark, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place every document in training sequences of at most 4096 tokens."""
+    return packing.pack_documents(_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"))
