@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulage import config
-from haulage.llm import decontamination, jaccard_join, packing, sharding, token_files
+from haulage.llm import decontamination, jaccard_join, license_scan, packing, quality, sharding, token_files, url_filter
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -66,3 +66,54 @@ def token_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place every document in training sequences of at most 4096 tokens."""
     return packing.pack_documents(_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License phrases in every document, and the licenses that its text points to."""
+    found = license_scan.find_notices(_table(spark, tables_dir, "documents"))
+    templates = license_scan.PHRASES + license_scan.NOTICES
+    label = F.array(*[F.lit(t.label) for t in templates])[F.col("template")]
+    phrase = F.col("template") < len(license_scan.PHRASES)
+
+    def joined(labels: Column) -> Column:
+        return F.concat_ws(",", F.array_sort(F.collect_set(labels)))
+
+    return found.groupBy("doc_id").agg(
+        F.max(F.when(F.col("template").isNull(), F.col("first_word"))).alias("n_words"),
+        F.count(F.when(phrase, 1)).alias("n_base"),
+        F.min(F.when(phrase, F.col("first_word"))).alias("first_word"),
+        F.max(F.when(phrase, F.col("first_word"))).alias("last_word"),
+        joined(F.when(phrase, label)).alias("base_labels"),
+        joined(label).alias("labels"),
+        F.coalesce(F.max(F.when(F.col("template").isNotNull(), F.col("share"))), F.lit(0.0)).alias("score"),
+    )
+
+
+#: Written rules for page URLs: verdict, host and path.
+URL_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdict on every page's URL.
+
+    Rules are mined from the labels of the documents that pages show; the
+    number in a page's path is its document's id.
+    """
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url")
+    verdict = F.when(F.expr("quality = 0 or toxic = 1"), "block").otherwise("allow")
+    labels = _table(spark, tables_dir, "labels").select("doc_id", verdict.alias("verdict"))
+    shown = pages.withColumn("doc_id", F.regexp_extract(F.coalesce("url", F.lit("")), r"/([0-9]{1,18})\b", 1).try_cast("long"))
+    rules = url_filter.mine_rules(shown.join(labels, "doc_id").select("url", "verdict"))
+    return url_filter.judge_urls(pages, URL_RULES, rules).drop("url")
+
+
+def kept_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that the quality classifier keeps, with their probability of being unwanted."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    return quality.judge_documents(docs, labels).where("keep").drop("keep")
