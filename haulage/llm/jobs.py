@@ -13,7 +13,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulage import config
-from haulage.llm import decontamination, jaccard_join, license_scan, packing, quality, sharding, token_files, url_filter
+from haulage.llm import (
+    decontamination,
+    embedding_dedup,
+    jaccard_join,
+    license_scan,
+    packing,
+    passage_dedup,
+    quality,
+    sharding,
+    token_files,
+    url_filter,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -117,3 +128,13 @@ def kept_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier keeps, with their probability of being unwanted."""
     docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
     return quality.judge_documents(docs, labels).where("keep").drop("keep")
+
+
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and components of embeddings with a cosine of 0.98 or more under one label."""
+    return embedding_dedup.near_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every occurrence of a passage that stands in two or more documents."""
+    return passage_dedup.repeated_passages(_table(spark, tables_dir, "documents"))
