@@ -87,8 +87,7 @@ def candidate_components(
         "postings",
     )
     id_type = live.schema["node"].dataType.simpleString()
-    links = spark.createDataFrame([], f"a {id_type}, b {id_type}")
-    parts = links.toDF("node", "component")
+    parts = spark.createDataFrame([], f"node {id_type}, component {id_type}")
     # The overlap is at most what both sets share with others.
     possible = F.expr(f"(100 + {percent}) * least(common, hub_common) >= {percent} * (size + hub_size)")
     for turn in range(hub_rounds + 1):
@@ -107,8 +106,8 @@ def candidate_components(
             hubs = _as_hub(live.groupBy("key").agg(least).select("key", "h.node", *[f"h.{c}" for c in sizes], "h.component"))
             met = live.join(hubs, "key").where(possible & F.expr("component <> hub_component"))
         pairs = met.select(F.least("node", "hub_node").alias("a"), F.greatest("node", "hub_node").alias("b")).distinct()
-        links = links.union(saved(verify(pairs).select("a", "b"), "links"))
-        parts = connected_components(links)
+        found = saved(verify(pairs).select("a", "b"), "links")
+        parts = connected_components(found.union(parts.select("node", "component")))
         if last:
             break
         rest = saved(
