@@ -42,16 +42,16 @@ def write_shards(docs: DataFrame, shards: int, seed: int = 17, key: str = "doc_i
     buckets = max(1, math.ceil(text_bytes(docs, text) / shards / BUCKET_BYTES))
     spread = F.pmod(F.xxhash64(F.lit(seed + 1), key, text, F.monotonically_increasing_id()), F.lit(buckets))
     path = config.new_run_dir(docs.sparkSession, "corpus-shards")
-    (
+    shuffled = (
         docs.withColumn("_bucket", spread.cast("int"))
         .select(shard_of(key, shards, seed).alias("shard"), "_bucket", F.struct(*docs.columns).alias("_row"))
         .groupBy("shard", "_bucket")
         .agg(F.shuffle(F.collect_list("_row"), seed).alias("_rows"))
         .select("shard", "_bucket", F.posexplode("_rows").alias("_place", "_row"))
         .select("shard", "_bucket", "_place", "_row.*")
-        .write.partitionBy("shard").parquet(path)
     )
-    written = docs.sparkSession.read.parquet(path)
+    shuffled.write.partitionBy("shard").parquet(path)
+    written = docs.sparkSession.read.schema(shuffled.schema).parquet(path)
     sizes = written.groupBy("shard", "_bucket").agg(F.count("*").alias("n"))
     before = Window.partitionBy("shard").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("shard", "_bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_start"))
