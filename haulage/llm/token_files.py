@@ -22,7 +22,7 @@ from haulage.llm.tables import text_bytes
 from haulage.llm.tokens import word_tokenizer
 from haulage.llm.wordhash import runs
 
-SEGMENT_IDS = 4 << 20
+SEGMENT_IDS = 2 << 20
 BLOCK_IDS = 1 << 20
 LANES = 4096
 PART_BYTES = 32 << 20

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Distinct words whose ids a task keeps; beyond it, it starts afresh.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
 
 # Where texts may be cut, by byte values. White space may follow 0xC2 and
 # 0xE1-0xE3, the first bytes of its non-ASCII characters. "|" is no cut, as
