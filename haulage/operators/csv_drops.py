@@ -24,13 +24,14 @@ from haulage import schemas
 # Reasons a line is rejected, in the order they are checked.
 REASONS = ("empty", "header", "field_count", "id", "type")
 
-# One field after its comma: a quoted run (with doubled quotes inside) or
-# anything up to the next comma. The line gets a leading comma, so every match
-# consumes at least that comma and an empty first field is not skipped.
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# One field after its comma: a quoted run (with doubled quotes inside) that ends
+# at a comma or the line's end, or text without a leading quote. Possessive
+# repeats keep long fields off the regex engine's stack. The line gets a leading
+# comma, so every match consumes at least that comma.
+_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|(?!")[^,]*+)'
 _INT = r"^[+-]?[0-9]+$"
 _DEC = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+_TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 FILE_TABLES = {file: table for table, file in schemas.CSV_FILES.items()}
 
@@ -61,19 +62,23 @@ SPECS = _column_specs()
 
 
 def split_fields(text: Column) -> Column:
-    """Split a CSV line into unquoted fields (RFC 4180 quoting)."""
+    """Split a CSV line into unquoted fields (RFC 4180 quoting).
+
+    A badly quoted line has no fields, as no text may be lost from it.
+    """
     raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), 1)
-    return F.transform(
+    fields = F.transform(
         raw,
         lambda f: F.when(
             f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
             F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"'),
         ).otherwise(f),
     )
+    return F.when(F.concat_ws(",", raw) == text, fields).otherwise(F.array().cast("array<string>"))
 
 
 def _strip_line(col: Column) -> Column:
-    return F.regexp_replace(col, "\r$", "")
+    return F.regexp_replace(col, r"\r\z", "")
 
 
 def _strip_header(col: Column) -> Column:
@@ -99,7 +104,7 @@ def _field_ok(value: Column, kind: Column, ours: Column) -> Column:
 
 
 def _decimal_fits(fields: Column, header: Column, table: Column) -> Column:
-    """Decimal fields must fit their column's precision."""
+    """Decimal fields must fit their column's precision and places."""
     checks = []
     for key, (ours, dtype) in SPECS.items():
         if isinstance(dtype, T.DecimalType):
@@ -111,7 +116,7 @@ def _decimal_fits(fields: Column, header: Column, table: Column) -> Column:
                 & value.isNotNull()
                 & (value != "")
                 & value.rlike(_DEC)
-                & value.try_cast(dtype).isNull()
+                & F.coalesce(value.try_cast(dtype) != value.try_cast(T.DecimalType(38, 10)), F.lit(True))
             )
             checks.append(bad)
     return ~reduce(lambda a, b: a | b, checks)

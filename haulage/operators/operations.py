@@ -128,9 +128,9 @@ def consumption_by_type(
             F.count_distinct("_vid").alias("vehicle_count"),
             F.count(F.lit(1)).alias("trip_count"),
             round_2dp(
-                F.avg(F.try_divide(F.col("fuel_liters") * F.lit(100), F.col("distance_km")))
+                F.round(F.avg(F.try_divide(F.col("fuel_liters") * F.lit(100), F.col("distance_km"))), 12)
             ).alias("avg_l_per_100km"),
-            round_2dp(F.avg(F.try_divide(F.col("fuel_cost"), F.col("distance_km")))).alias(
+            round_2dp(F.round(F.avg(F.try_divide(F.col("fuel_cost"), F.col("distance_km"))), 12)).alias(
                 "avg_cost_per_km"
             ),
         )

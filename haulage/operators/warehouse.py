@@ -47,7 +47,7 @@ def monthly_summary(trips: DataFrame, approximate: bool = False, rsd: float = 0.
             F.count(F.lit(1)).alias("trip_count"),
             F.sum("distance_km").cast(T.LongType()).alias("total_km"),
             F.sum("fuel_cost").cast(MONEY).alias("total_cost"),
-            round_2dp(F.avg(F.try_divide(F.col("fuel_cost"), F.col("distance_km")))).alias(
+            round_2dp(F.round(F.avg(F.try_divide(F.col("fuel_cost"), F.col("distance_km"))), 12)).alias(
                 "avg_cost_per_km"
             ),
         )

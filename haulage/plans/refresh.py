@@ -84,7 +84,8 @@ def nightly_refresh(
         "vehicles": vehicles,
         "drivers": drivers,
         "trips": feeds.current_trips(trips),
-        "vehicle_events": feeds.latest_rows(events),
+        # A resolution closes an event for good, so it must outlive the older versions.
+        "vehicle_events": feeds.current_events(events).select(*events.columns),
     }
     actions = ingest.apply_batches(spark, store, base)
     merged = ingest.latest_tables(spark, store)
