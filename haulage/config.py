@@ -69,14 +69,17 @@ DASHBOARD_KEY = "dashboard"
 def work_root(spark: SparkSession) -> str:
     """Shared folder for the job's intermediate and output tables.
 
-    Uses the cluster's ``spark.checkpoint.dir``. Only when the session has no
-    checkpoint folder at all (a local run or a test) is a fresh local folder
-    made and registered, so that ``DataFrame.checkpoint`` works too.
+    Uses the cluster's ``spark.checkpoint.dir``. A local session without a
+    checkpoint folder gets a fresh one, registered so that ``DataFrame.checkpoint``
+    works too. On a cluster a missing setting is an error, as executors do not
+    share local folders.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="haulage-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from haulage import schemas
+from haulage.sources import versions
 
 _TS_READ = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
@@ -47,15 +48,22 @@ def _as_text(df: DataFrame, table: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, table: str) -> None:
-    """Write one fleet table as headed UTF-8 CSV files under a new folder ``path``."""
-    _as_text(df, table).write.options(**_csv_options()).option("emptyValue", '""').csv(path)
+    """Write one fleet table as headed UTF-8 CSV files, the new content of folder ``path``.
+
+    Earlier content stays on disk in its own version folder; ``read_csv`` sees only the newest.
+    """
+    version = versions.new_version(path)
+    _as_text(df, table).write.options(**_csv_options()).option("emptyValue", '""').csv(version)
+    versions.publish(df.sparkSession, path, version)
 
 
-def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, table: str, multi_line: bool = True) -> DataFrame:
     """Read headed CSV of one fleet table with its explicit schema, our column names.
 
-    A malformed row fails the read (``FAILFAST``); multi-line quoted fields are
-    allowed, and each written part file remains its own split.
+    ``path`` is a folder that ``write_csv`` filled, or plain CSV files. A malformed
+    row fails the read (``FAILFAST``). Quoted fields may hold line breaks, for which
+    each file is read by one task; pass ``multi_line=False`` for files without such
+    fields, so that large ones are split.
     """
     schema = schemas.csv_schema(table)
     source_schema = T.StructType(
@@ -69,8 +77,8 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
         .option("nullValue", "\u0000")
         .option("mode", "FAILFAST")
         .option("enforceSchema", "false")
-        .option("multiLine", "true")
+        .option("multiLine", str(multi_line).lower())
         .option("timestampNTZFormat", _TS_READ)
-        .csv(path)
+        .csv(versions.current(spark, path) or path)
     )
     return raw.select(*[F.col(src).alias(ours) for src, ours in schemas.CSV_COLUMNS[table]])

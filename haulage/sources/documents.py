@@ -2,7 +2,8 @@
 
 JSON keeps the nested records as they are and writes NULL fields explicitly
 (``ignoreNullFields=false``), so NULL stays distinct from 0 and empty text. A
-collection is replaced wholly by publishing a new version.
+collection is replaced wholly by publishing a new version. Times keep their
+microseconds.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ def replace_collection(docs: DataFrame, root: str, key: str) -> str:
         docs.repartition(F.col(key))
         .sortWithinPartitions(key)
         .write.option("ignoreNullFields", "false")
+        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         .json(version)
     )
     versions.publish(spark, root, version)

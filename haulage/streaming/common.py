@@ -2,10 +2,13 @@
 
 Every job writes with ``foreachBatch``. A micro-batch writes its outputs into
 folders of its own and then publishes a marker named after its batch id;
-readers and later batches only see published batches. If Spark replays a
-batch after a failure, the marker is found and the batch is skipped, so no
-update is lost or applied twice. Spark's checkpoint (offsets, commits and
-state store) lives under the job's checkpoint folder.
+readers and later batches only see published batches. A marker's name holds
+its place in the sink, the checkpoint it came from and its batch id there. If
+Spark replays a batch after a failure, the marker is found and the batch is
+skipped, so no update is lost or applied twice. A query with a new checkpoint
+counts its batches from 0 again; they follow the sink's earlier ones. Spark's
+checkpoint (offsets, commits and state store) lives under the job's checkpoint
+folder.
 """
 
 from __future__ import annotations
@@ -29,21 +32,22 @@ def read_stream(spark: SparkSession, landing_dir: str, schema: T.StructType,
     )
 
 
-def batch_name(batch_id: int) -> str:
-    return f"b-{batch_id:012d}"
+def new_batch(batch: DataFrame, root: str, batch_id: int) -> str | None:
+    """A name for this batch's folders and marker, or None if it is committed.
 
-
-def batch_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
-    return bool(versions.glob(spark, f"{root}/_published/{batch_name(batch_id)}-*/_SUCCESS"))
-
-
-def new_batch_folder(root: str, part: str, batch_id: int) -> str:
-    return f"{root}/{part}/{batch_name(batch_id)}-{uuid.uuid4().hex[:8]}"
-
-
-def commit_batch(spark: SparkSession, root: str, batch_id: int, **folders: str) -> None:
-    """Publish the folders a batch wrote; the newest marker is the current state."""
-    write_marker(spark, root, f"{batch_name(batch_id)}-{uuid.uuid4().hex[:8]}", folders)
+    Names sort in the order in which batches were committed. A committed batch
+    is still read to its end: Spark accepts a replayed batch only when it has
+    updated the query's state.
+    """
+    spark = batch.sparkSession
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId").replace("-", "")
+    source = f"{query}-{batch_id}"
+    done = [n for n in committed_names(spark, root) if n.startswith("b-")]
+    if any(n.split("-", 2)[2].rsplit("-", 1)[0] == source for n in done):
+        batch.write.format("noop").mode("overwrite").save()
+        return None
+    place = int(done[-1].split("-")[1]) + 1 if done else 0
+    return f"b-{place:012d}-{source}-{uuid.uuid4().hex[:8]}"
 
 
 def write_marker(spark: SparkSession, root: str, name: str, fields: dict[str, str]) -> None:

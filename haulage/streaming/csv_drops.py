@@ -30,8 +30,12 @@ WINNERS_SCHEMA = (
 )
 
 
-def _merge(spark: SparkSession, store_dir: str, base: dict[str, DataFrame], batch_id: int) -> None:
+def _merge(batch: DataFrame, store_dir: str, base: dict[str, DataFrame], batch_id: int) -> None:
+    spark = batch.sparkSession
     state = f"{store_dir}/stream_state"
+    name = common.new_batch(batch, state, batch_id)
+    if name is None:
+        return
     prev = common.latest(spark, state)
     last = prev["merged"] if prev else ""
     todo = [b for b in ingest.committed_batches(spark, store_dir)
@@ -47,21 +51,23 @@ def _merge(spark: SparkSession, store_dir: str, base: dict[str, DataFrame], batc
     winners = before.join(fresh.select(*keys), keys, "left_anti").unionByName(
         csv_drops.winning_lines_of(touched.unionByName(fresh))
     )
-    winners_folder = common.new_batch_folder(state, "winners", batch_id)
+    winners_folder = f"{state}/winners/{name}"
     winners.write.parquet(winners_folder)
     winners = spark.read.schema(WINNERS_SCHEMA).parquet(winners_folder)
     # Ids whose winner is now one of the new lines.
     changed = winners.join(fresh, keys + ["file_path", "line_no"], "left_semi")
 
-    tables_folder = common.new_batch_folder(state, "tables", batch_id)
+    tables_folder = f"{state}/tables/{name}"
     for table in schemas.CSV_FILES:
         current = (spark.read.schema(base[table].schema).parquet(f"{prev['tables']}/{table}")
                    if prev else base[table])
         csv_drops.merged_table(current, parsed, changed, table).write.parquet(
             f"{tables_folder}/{table}"
         )
-    common.commit_batch(spark, state, batch_id, winners=winners_folder, tables=tables_folder,
-                        merged=max(b.rsplit("/", 1)[-1] for b in todo))
+    common.write_marker(spark, state, name, {
+        "winners": winners_folder, "tables": tables_folder,
+        "merged": max(b.rsplit("/", 1)[-1] for b in todo),
+    })
 
 
 def stream_csv_drops(
@@ -74,9 +80,8 @@ def stream_csv_drops(
     """Run the delivery stream into the ingest store ``store_dir``."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        ingest.ingest_batch(spark, batch, store_dir)
-        _merge(spark, store_dir, base, batch_id)
+        ingest.ingest_batch(batch.sparkSession, batch, store_dir)
+        _merge(batch, store_dir, base, batch_id)
 
     writer = deliveries.writeStream.foreachBatch(process)
     return common.run(writer, checkpoint, until_done)

@@ -17,8 +17,6 @@ batch's commit marker, so lookups list a bounded number of files.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,7 +37,8 @@ def stream_daily_activity(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if common.batch_committed(spark, root, batch_id):
+        name = common.new_batch(batch, root, batch_id)
+        if name is None:
             return
         prev = common.latest(spark, root)
         compacted = (prev.get("compacted") if prev else "") or ""
@@ -64,7 +63,6 @@ def stream_daily_activity(
         first = on_time.groupBy("id").agg(
             F.min_by(F.struct("departed_at", "distance_km"), F.col("received_at")).alias("f")
         ).select("id", "f.departed_at", "f.distance_km")
-        name = f"{common.batch_name(batch_id)}-{uuid.uuid4().hex[:8]}"
         first = first.withColumn("_ib", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
         if logged:
             wanted = [r[0] for r in first.select("_ib").distinct().collect()]
@@ -87,7 +85,7 @@ def stream_daily_activity(
         days = before.unionByName(increments).groupBy("day").agg(
             F.sum("trips").cast("long").alias("trips"), F.sum("km").cast("long").alias("km")
         )
-        days_folder = common.new_batch_folder(root, "days", batch_id)
+        days_folder = f"{root}/days/{name}"
         days.write.parquet(days_folder)
 
         batch_max = rows.agg(F.max("departed_at").alias("m")).first()["m"]

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulage.functions import as_of_literal
-from haulage.sources import documents
 from haulage.streaming import common
 
 FIELDS = ["latitude", "longitude", "fuel_level", "engine_temp", "speed_kmh"]
@@ -51,13 +50,16 @@ def stream_latest_telemetry(
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        if common.batch_committed(spark, root, batch_id):
+        name = common.new_batch(changed, root, batch_id)
+        if name is None:
             return
-        before = current_readings(spark, root)
-        merged = documents.upsert_documents(before, changed, "vehicle_id")
-        folder = common.new_batch_folder(root, "readings", batch_id)
+        # A query with a new checkpoint may bring readings older than the sink's.
+        merged = current_readings(spark, root).unionByName(changed).groupBy("vehicle_id").agg(
+            F.max(F.struct("measured_at", "reading_id", *FIELDS)).alias("r")
+        ).select("vehicle_id", "r.*")
+        folder = f"{root}/readings/{name}"
         merged.write.parquet(folder)
-        common.commit_batch(spark, root, batch_id, readings=folder)
+        common.write_marker(spark, root, name, {"readings": folder})
 
     writer = (
         newest_readings(readings, as_of)

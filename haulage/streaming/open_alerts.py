@@ -54,14 +54,15 @@ def stream_open_alerts(events: DataFrame, root: str, checkpoint: str, until_done
 
     def apply(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        if common.batch_committed(spark, root, batch_id):
+        name = common.new_batch(changed, root, batch_id)
+        if name is None:
             return
         before = open_events(spark, root)
         kept = before.join(changed.select("id"), "id", "left_anti")
         now_open = changed.where(F.col("resolved") == F.lit(False)).select(*EVENT_COLUMNS)
-        folder = common.new_batch_folder(root, "open_events", batch_id)
+        folder = f"{root}/open_events/{name}"
         kept.unionByName(now_open).write.parquet(folder)
-        common.commit_batch(spark, root, batch_id, open_events=folder)
+        common.write_marker(spark, root, name, {"open_events": folder})
 
     writer = folded_events(events).writeStream.outputMode("update").foreachBatch(apply)
     return common.run(writer, checkpoint, until_done)

@@ -28,7 +28,6 @@ lookup lists stays bounded. Older folders are left in place, unread.
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,10 +95,10 @@ def stream_vehicle_status(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if common.batch_committed(spark, root, batch_id):
+        name = common.new_batch(batch, root, batch_id)
+        if name is None:
             return
         prev = common.latest(spark, root)
-        name = f"{common.batch_name(batch_id)}-{uuid.uuid4().hex[:8]}"
         compacted = prev.get("compacted") or ""
         upto = compacted[len("c-"):]
         logged = ([compacted] if compacted else []) + [
@@ -159,7 +158,7 @@ def stream_vehicle_status(
             ).distinct()
 
         picks = old_picks.join(touched, "vehicle_id", "left_anti").unionByName(merged)
-        picks_folder = common.new_batch_folder(root, "picks", batch_id)
+        picks_folder = f"{root}/picks/{name}"
         picks.write.parquet(picks_folder)
         picks = spark.read.parquet(picks_folder)
 
@@ -168,7 +167,7 @@ def stream_vehicle_status(
             affected, picks.join(touched, "vehicle_id", "left_semi"), drivers, as_of, telemetry
         ).withColumn("updated_at", _processing_time())
         before = spark.read.schema(schemas.VEHICLE_STATUS_DOC).parquet(prev["docs"])
-        docs_folder = common.new_batch_folder(root, "docs", batch_id)
+        docs_folder = f"{root}/docs/{name}"
         documents.upsert_documents(before, updated, "vehicle_id").write.parquet(docs_folder)
         fields = {"docs": docs_folder, "picks": picks_folder, "compacted": compacted}
         if len(batches) - (1 if compacted else 0) >= compact_every:

@@ -1,7 +1,7 @@
 """Publishing, document collections and upserts."""
 
 from haulage import config, schemas
-from haulage.sources import documents, versions
+from haulage.sources import csv_files, documents, versions
 
 
 def test_unpublished_version_is_invisible_and_newest_wins(spark):
@@ -62,3 +62,21 @@ def test_absent_and_null_assignee_both_read_as_unassigned(spark):
     alerts = documents.read_collection(spark, root, schemas.ALERT_DOC)
     got = [r.event_id for r in doc_queries.unassigned_high_alerts(alerts).collect()]
     assert got == [2, 1]
+
+
+def test_collection_keeps_microseconds(spark):
+    root = config.new_run_dir(spark, "test-micros")
+    docs = spark.sql("SELECT 1 AS id, TIMESTAMP_NTZ '2024-01-01 01:02:03.123456' AS at")
+    documents.replace_collection(docs, root, "id")
+    assert documents.read_collection(spark, root, docs.schema).collect() == docs.collect()
+
+
+def test_second_csv_write_replaces_the_first(spark):
+    path = config.new_run_dir(spark, "test-csv")
+    for name in ("Ana", "Bia"):
+        row = {f.name: None for f in schemas.DRIVERS.fields} | {"id": 1, "name": name}
+        df = spark.createDataFrame([tuple(row.values())], schemas.DRIVERS)
+        csv_files.write_csv(df.select(*schemas.table_columns("drivers")), path, "drivers")
+    for multi_line in (True, False):
+        (found,) = csv_files.read_csv(spark, path, "drivers", multi_line).collect()
+        assert found.name == "Bia"

@@ -4,6 +4,7 @@ Every row here is made up for the tests.
 """
 
 import datetime as dt
+from pathlib import Path
 
 from haulage import config, schemas
 from haulage.operators import feeds, snapshots
@@ -160,3 +161,29 @@ def test_csv_stream_merges_incrementally_and_catches_up(spark):
     batch = {(r.table_name, r.record_id): (r.action, r.line_no)
              for r in ingest.apply_batches(spark, store, base, write=False).collect()}
     assert batch == actions
+
+
+def test_replayed_batch_is_applied_once_and_a_new_checkpoint_continues_the_sink(spark):
+    mk = lambda rows: _rows(schemas.TELEMETRY, rows, {"received_at": ts("2024-01-01 00:00:00")})
+    root = config.new_run_dir(spark, "test-replay")
+    landing, sink = f"{root}/landing", f"{root}/sink"
+
+    def land(rows):
+        spark.createDataFrame(mk(rows), schemas.TELEMETRY).coalesce(1).write.mode("append").parquet(landing)
+
+    def run(checkpoint):
+        latest_telemetry.stream_latest_telemetry(
+            read_stream(spark, landing, schemas.TELEMETRY), AS_OF, sink, f"{root}/{checkpoint}")
+        rows = latest_telemetry.current_readings(spark, sink).collect()
+        return {r.vehicle_id: r.fuel_level for r in rows}
+
+    land([dict(id=1, vehicle_id=1, measured_at=ts("2024-01-10 00:00:00"), fuel_level=10)])
+    assert run("first") == {1: 10}
+    # As if the job had stopped after its own marker, before Spark's commit.
+    commits = Path(root.removeprefix("file:")) / "first" / "commits"
+    (commits / "0").unlink()
+    (commits / ".0.crc").unlink(missing_ok=True)
+    land([dict(id=2, vehicle_id=2, measured_at=ts("2024-01-11 00:00:00"), fuel_level=20)])
+    assert run("first") == {1: 10, 2: 20}
+    land([dict(id=3, vehicle_id=1, measured_at=ts("2024-01-12 00:00:00"), fuel_level=30)])
+    assert run("second") == {1: 30, 2: 20}
