@@ -2,9 +2,10 @@
 
 Each job reads the fleet tables stored as Parquet under ``tables_dir``,
 reduces the feeds to their current state and applies the operators. Jobs are
-lazy unless their purpose is to write (loads, tier rebuilds, round trips and
-streams); those write under the session's shared work folder
-(``spark.checkpoint.dir``) and return a summary DataFrame.
+lazy, except that global numbering and ranking first write their ranges, and
+jobs whose purpose is to write (loads, tier rebuilds, round trips and streams)
+do so under the session's shared work folder (``spark.checkpoint.dir``) and
+return a summary DataFrame.
 """
 
 from __future__ import annotations
@@ -24,37 +25,20 @@ def _t(spark: SparkSession, tables_dir: str) -> FleetTables:
     return FleetTables(spark, tables_dir)
 
 
-# Trip columns each family of reports reads; the reduction to current
-# versions carries only these, so the scan reads only these.
-MONTHLY = ("vehicle_id", "driver_id", "departed_at", "distance_km", "fuel_cost")
-PER_VEHICLE = ("vehicle_id", "distance_km", "fuel_cost")
-PER_DRIVER = ("driver_id", "distance_km", "fuel_cost")
-TRIP_DOCS = ("vehicle_id", "driver_id", "departed_at", "arrives_at", "origin", "destination",
-             "cargo_kg", "distance_km", "fuel_cost")
-ALERT_COLUMNS = ("vehicle_id", "event_kind", "occurred_at", "description", "priority",
-                 "resolved", "assignee")
+def _trips(t: FleetTables) -> DataFrame:
+    return feeds.current_trips(t.trips)
 
 
-def _trips(t: FleetTables, columns: tuple[str, ...] | None = None) -> DataFrame:
-    trips = t.trips
-    if columns is not None:
-        trips = trips.select("id", "received_at", *columns)
-    return feeds.current_trips(trips)
-
-
-def _events(t: FleetTables, columns: tuple[str, ...] | None = None) -> DataFrame:
-    events = t.vehicle_events
-    if columns is not None:
-        events = events.select("id", "received_at", *columns)
-    return feeds.current_events(events)
+def _events(t: FleetTables) -> DataFrame:
+    return feeds.current_events(t.vehicle_events)
 
 
 def _alerts(t: FleetTables, as_of: _dt.datetime) -> DataFrame:
-    return snapshots.open_alerts(_events(t, ALERT_COLUMNS), t.vehicles, as_of)
+    return snapshots.open_alerts(_events(t), t.vehicles, as_of)
 
 
 def _status(t: FleetTables, as_of: _dt.datetime) -> DataFrame:
-    return snapshots.vehicle_status(t.vehicles, _trips(t, TRIP_DOCS), t.drivers, as_of, t.telemetry)
+    return snapshots.vehicle_status(t.vehicles, _trips(t), t.drivers, as_of, t.telemetry)
 
 
 def _docs(t: FleetTables, as_of: _dt.datetime) -> DataFrame:
@@ -62,13 +46,14 @@ def _docs(t: FleetTables, as_of: _dt.datetime) -> DataFrame:
 
 
 def _metrics(t: FleetTables, as_of: _dt.datetime) -> DataFrame:
+    trips = feeds.current_trips_where(t.trips, snapshots.departed_on(as_of))
     return snapshots.dashboard_metrics(
-        t.vehicles, t.drivers, _trips(t, ("departed_at", "distance_km")), _alerts(t, as_of), as_of
+        t.vehicles, t.drivers, trips, snapshots.open_events(_events(t)), as_of
     )
 
 
 def _monthly(t: FleetTables) -> DataFrame:
-    return warehouse.monthly_summary(_trips(t, MONTHLY))
+    return warehouse.monthly_summary(_trips(t))
 
 
 # Feeds ---------------------------------------------------------------------
@@ -108,25 +93,25 @@ def monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_summary_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly summary with HyperLogLog distinct counts for very large feeds."""
-    return warehouse.monthly_summary(_trips(_t(spark, tables_dir), MONTHLY), approximate=True)
+    return warehouse.monthly_summary(_trips(_t(spark, tables_dir)), approximate=True)
 
 
 def vehicle_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips, km, cost and cost per km per vehicle group."""
     t = _t(spark, tables_dir)
-    return warehouse.vehicle_analysis(t.vehicles, _trips(t, PER_VEHICLE))
+    return warehouse.vehicle_analysis(t.vehicles, _trips(t))
 
 
 def driver_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips, km, cost and cost per km per driver name."""
     t = _t(spark, tables_dir)
-    return warehouse.driver_performance(t.drivers, _trips(t, PER_DRIVER), by="name")
+    return warehouse.driver_performance(t.drivers, _trips(t), by="name")
 
 
 def driver_performance_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Driver performance kept apart per driver id."""
     t = _t(spark, tables_dir)
-    return warehouse.driver_performance(t.drivers, _trips(t, PER_DRIVER), by="id")
+    return warehouse.driver_performance(t.drivers, _trips(t), by="id")
 
 
 def monthly_cost_trend(spark: SparkSession, tables_dir: str, months: int = 6) -> DataFrame:
@@ -138,7 +123,7 @@ def efficiency_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vehicle groups ranked by cost per km, cheapest first."""
     t = _t(spark, tables_dir)
     return warehouse.efficiency_ranking(
-        warehouse.vehicle_analysis(t.vehicles, _trips(t, PER_VEHICLE))
+        warehouse.vehicle_analysis(t.vehicles, _trips(t))
     )
 
 
@@ -151,7 +136,7 @@ def top_drivers_by_km(spark: SparkSession, tables_dir: str, k: int = 5) -> DataF
     """The k driver names with the most km."""
     t = _t(spark, tables_dir)
     return warehouse.top_drivers_by_km(
-        warehouse.driver_performance(t.drivers, _trips(t, PER_DRIVER)), k
+        warehouse.driver_performance(t.drivers, _trips(t)), k
     )
 
 
@@ -165,7 +150,7 @@ def current_month_cost(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> Dat
 def maintenance_due(spark: SparkSession, tables_dir: str, threshold_km: int = 5000) -> DataFrame:
     """Vehicles past the service threshold since their last service reading."""
     t = _t(spark, tables_dir)
-    events = _events(t, ("vehicle_id", "event_kind", "odometer_km", "resolved"))
+    events = _events(t)
     return operations.maintenance_due(t.vehicles, events, threshold_km)
 
 
@@ -174,14 +159,14 @@ def maintenance_due_with_unserviced(
 ) -> DataFrame:
     """Maintenance list that also names vehicles never serviced."""
     t = _t(spark, tables_dir)
-    events = _events(t, ("vehicle_id", "event_kind", "odometer_km", "resolved"))
+    events = _events(t)
     return operations.maintenance_due(t.vehicles, events, threshold_km, include_unserviced=True)
 
 
 def trips_in_progress(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     """Trips of on-trip vehicles still under way at the reference time."""
     t = _t(spark, tables_dir)
-    trips = _trips(t, ("vehicle_id", "departed_at", "arrives_at", "origin", "destination"))
+    trips = feeds.current_trips_where(t.trips, operations.arrives_after(as_of))
     return operations.trips_in_progress(t.vehicles, trips, as_of)
 
 
@@ -190,7 +175,7 @@ def consumption_by_type(
 ) -> DataFrame:
     """Fuel consumption and cost per km by vehicle type over recent days."""
     t = _t(spark, tables_dir)
-    trips = _trips(t, ("vehicle_id", "departed_at", "distance_km", "fuel_liters", "fuel_cost"))
+    trips = feeds.current_trips_where(t.trips, operations.departed_since(as_of, days))
     return operations.consumption_by_type(t.vehicles, trips, as_of, days)
 
 
@@ -202,8 +187,7 @@ def top_salaries(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
 def vehicle_trip_history(spark: SparkSession, tables_dir: str, plate: str | None = None) -> DataFrame:
     """Full trip history of a plate; by default the plate with the most trips."""
     t = _t(spark, tables_dir)
-    trips = _trips(t, ("vehicle_id", "driver_id", "departed_at", "arrives_at", "origin",
-                       "destination", "distance_km", "fuel_cost"))
+    trips = _trips(t)
     chosen = plate if plate is not None else operations.busiest_plate(t.vehicles, trips)
     return operations.vehicle_trip_history(t.vehicles, trips, t.drivers, chosen)
 
@@ -213,19 +197,19 @@ def vehicle_trip_history(spark: SparkSession, tables_dir: str, plate: str | None
 def last_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each vehicle's current location."""
     t = _t(spark, tables_dir)
-    return snapshots.last_location(t.vehicles, _trips(t, ("vehicle_id", "departed_at", "destination")))
+    return snapshots.last_location(t.vehicles, _trips(t))
 
 
 def current_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current trip details from each on-trip vehicle's highest-id trip."""
     t = _t(spark, tables_dir)
-    return snapshots.current_trip(t.vehicles, _trips(t, TRIP_DOCS), t.drivers, order_by="id")
+    return snapshots.current_trip(t.vehicles, _trips(t), t.drivers, order_by="id")
 
 
 def current_trip_by_departure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current trip details from each on-trip vehicle's latest departure."""
     t = _t(spark, tables_dir)
-    return snapshots.current_trip(t.vehicles, _trips(t, TRIP_DOCS), t.drivers, order_by="departed_at")
+    return snapshots.current_trip(t.vehicles, _trips(t), t.drivers, order_by="departed_at")
 
 
 def latest_telemetry(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
@@ -245,7 +229,9 @@ def open_alerts(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
 
 def today_activity(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     """Trips departing on the reference date and their km."""
-    return snapshots.today_activity(_trips(_t(spark, tables_dir), ("departed_at", "distance_km")), as_of)
+    return snapshots.today_activity(
+        feeds.current_trips_where(_t(spark, tables_dir).trips, snapshots.departed_on(as_of)), as_of
+    )
 
 
 def daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -266,8 +252,8 @@ def dashboard_metrics(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> Data
 def fleet_overview(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     """One-row cross-tier report with this month's cost."""
     t = _t(spark, tables_dir)
-    trips = _trips(t, ("departed_at", "distance_km", "fuel_cost"))
-    return snapshots.fleet_overview(t.vehicles, t.drivers, trips, _alerts(t, as_of), as_of)
+    trips = _trips(t)
+    return snapshots.fleet_overview(t.vehicles, t.drivers, trips, snapshots.open_events(_events(t)), as_of)
 
 
 # Documents and dashboard tables -----------------------------------------------
@@ -296,12 +282,12 @@ def dashboard_lookup(
 
 def status_share(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     """Vehicle count and percentage per status."""
-    return documents.status_share(_metrics(_t(spark, tables_dir), as_of))
+    return documents.status_share(snapshots.status_counts(_t(spark, tables_dir).vehicles))
 
 
 def alerts_by_priority(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     """Open alerts per priority."""
-    return documents.alerts_by_priority(_alerts(_t(spark, tables_dir), as_of))
+    return documents.alerts_by_priority(snapshots.open_events(_events(_t(spark, tables_dir))))
 
 
 def location_table(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
@@ -317,7 +303,7 @@ def map_points(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
 def vehicle_360(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     """One consolidated row per vehicle."""
     t = _t(spark, tables_dir)
-    trips = _trips(t, ("vehicle_id", "departed_at", "destination", "distance_km", "fuel_cost"))
+    trips = _trips(t)
     return documents.vehicle_360(t.vehicles, trips, _alerts(t, as_of))
 
 
@@ -327,8 +313,10 @@ def _checked_tables(t: FleetTables) -> dict[str, DataFrame]:
     return {
         "vehicles": t.vehicles,
         "drivers": t.drivers,
-        "trips": _trips(t, ("vehicle_id", "driver_id", "origin", "destination")),
-        "vehicle_events": _events(t, ("vehicle_id", "event_kind", "priority", "resolved")),
+        "trips": _trips(t).select("id", "received_at", "vehicle_id", "driver_id", "origin", "destination"),
+        "vehicle_events": _events(t).select(
+            "id", "received_at", "vehicle_id", "event_kind", "priority", "resolved", "ever_reopened"
+        ),
     }
 
 
@@ -426,7 +414,7 @@ def build_document_tier(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> Da
 
     t = _t(spark, tables_dir)
     return tiers.build_document_tier(
-        spark, t.vehicles, t.drivers, _trips(t, TRIP_DOCS), _events(t, ALERT_COLUMNS),
+        spark, t.vehicles, t.drivers, _trips(t), _events(t),
         t.telemetry, config.new_run_dir(spark, "documents"), as_of,
     )
 
@@ -462,7 +450,7 @@ def fleet_dashboard_refresh(spark: SparkSession, tables_dir: str, as_of=AS_OF) -
 
     t = _t(spark, tables_dir)
     return refresh.fleet_dashboard_refresh(
-        spark, t.vehicles, t.drivers, _trips(t, TRIP_DOCS), _events(t, ALERT_COLUMNS),
+        spark, t.vehicles, t.drivers, _trips(t), _events(t),
         t.telemetry, config.new_run_dir(spark, "dashboard"), as_of,
     )
 
@@ -486,7 +474,7 @@ def vehicle_360_for_plate(
     """The consolidated row(s) of one plate, ranked across the whole fleet first;
     by default the plate with the most trips."""
     t = _t(spark, tables_dir)
-    trips = _trips(t, ("vehicle_id", "departed_at", "destination", "distance_km", "fuel_cost"))
+    trips = _trips(t)
     view = documents.vehicle_360(t.vehicles, trips, _alerts(t, as_of))
     chosen = plate if plate is not None else operations.busiest_plate(t.vehicles, trips)
     return documents.vehicle_360_for_plate(view, chosen)
@@ -495,14 +483,13 @@ def vehicle_360_for_plate(
 def consumption_vs_rated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Actual litres per 100 km of each vehicle against its rated consumption."""
     t = _t(spark, tables_dir)
-    trips = _trips(t, ("vehicle_id", "distance_km", "fuel_liters"))
+    trips = _trips(t)
     return operations.consumption_vs_rated(t.vehicles, trips)
 
 
 def driver_trip_history(spark: SparkSession, tables_dir: str, driver_id: int | None = None) -> DataFrame:
     """Full trip history of one driver; by default the driver with the most trips."""
     t = _t(spark, tables_dir)
-    trips = _trips(t, ("vehicle_id", "driver_id", "departed_at", "origin", "destination",
-                       "distance_km", "fuel_cost"))
+    trips = _trips(t)
     chosen = driver_id if driver_id is not None else operations.busiest_driver(trips)
     return operations.driver_trip_history(trips, t.vehicles, chosen)

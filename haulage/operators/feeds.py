@@ -11,23 +11,22 @@ the rows never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _latest(column: str, order: str = "received_at") -> Column:
+    """``column`` of the row with the greatest ``order``.
 
-def _latest_by(df: DataFrame, key: str, order: str, columns: list[str]) -> list:
-    """Aggregate expressions for the row with the greatest ``order`` per ``key``."""
-    value_cols = [c for c in columns if c != key]
-    return [F.max_by(F.struct(*value_cols), F.col(order)).alias("_latest")], value_cols
+    One aggregate per column, so that Spark drops those a report does not use
+    and reads only the others.
+    """
+    return F.max_by(F.col(column), F.col(order)).alias(column)
 
 
 def latest_rows(df: DataFrame, key: str = "id", order: str = "received_at") -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` (copies are identical)."""
-    aggs, value_cols = _latest_by(df, key, order, df.columns)
-    return df.groupBy(key).agg(*aggs).select(
-        key, *[F.col(f"_latest.{c}").alias(c) for c in value_cols]
-    )
+    return df.groupBy(key).agg(*[_latest(c, order) for c in df.columns if c != key]).select(*df.columns)
 
 
 def current_trips(trips: DataFrame, with_versions: bool = False) -> DataFrame:
@@ -35,18 +34,21 @@ def current_trips(trips: DataFrame, with_versions: bool = False) -> DataFrame:
 
     Rows equal in id and received_at are copies, so ties do not matter. With
     ``with_versions`` a ``versions`` column counts the rows received for the id.
-    Only the input's columns are carried, so project the columns a report
-    needs first: the reduction cannot prune fields of its struct itself.
     """
-    columns = trips.columns
-    aggs, value_cols = _latest_by(trips, "id", "received_at", columns)
+    aggs = [_latest(c) for c in trips.columns if c != "id"]
     if with_versions:
         aggs.append(F.count(F.lit(1)).alias("versions"))
-    out = trips.groupBy("id").agg(*aggs)
-    cols = ["id"] + [F.col(f"_latest.{c}").alias(c) for c in value_cols]
-    if with_versions:
-        cols.append("versions")
-    return out.select(*cols)
+    return trips.groupBy("id").agg(*aggs)
+
+
+def current_trips_where(trips: DataFrame, window: Column) -> DataFrame:
+    """Current trips that meet ``window``, without reducing the whole feed.
+
+    Only a trip with some version in the window can have its current one
+    there, so the scan finds those ids first and the rest is never grouped.
+    """
+    ids = trips.where(window).select("id")
+    return current_trips(trips.join(ids, "id", "left_semi")).where(window)
 
 
 def current_events(events: DataFrame) -> DataFrame:
@@ -55,28 +57,22 @@ def current_events(events: DataFrame) -> DataFrame:
     Fields come from the latest-received version, except ``resolved``: true if
     any version was resolved (a resolution closes an event for good), else the
     latest version's value. ``ever_reopened`` marks events where an open
-    version arrived after a resolved one. Only the input's columns are carried.
+    version arrived after a resolved one.
     """
-    columns = events.columns
-    aggs, value_cols = _latest_by(events, "id", "received_at", columns)
+    values = [c for c in events.columns if c != "id"]
     folded = events.groupBy("id").agg(
-        *aggs,
+        *[_latest(c) for c in values],
         F.bool_or(F.col("resolved")).alias("_any_resolved"),
         F.min(F.when(F.col("resolved"), F.col("received_at"))).alias("_first_resolved"),
         F.max(F.when(~F.col("resolved"), F.col("received_at"))).alias("_last_open"),
     )
-    cols = []
-    for c in value_cols:
-        if c == "resolved":
-            cols.append(
-                F.when(F.col("_any_resolved"), F.lit(True))
-                .otherwise(F.col("_latest.resolved"))
-                .alias("resolved")
-            )
-        else:
-            cols.append(F.col(f"_latest.{c}").alias(c))
+    resolved = F.when(F.col("_any_resolved"), F.lit(True)).otherwise(F.col("resolved"))
     reopened = F.coalesce(F.col("_last_open") > F.col("_first_resolved"), F.lit(False))
-    return folded.select("id", *cols, reopened.alias("ever_reopened"))
+    return folded.select(
+        "id",
+        *[resolved.alias(c) if c == "resolved" else F.col(c) for c in values],
+        reopened.alias("ever_reopened"),
+    )
 
 
 def telemetry_readings(telemetry: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,6 +79,17 @@ def maintenance_due(
     )
 
 
+def arrives_after(as_of: _dt.datetime) -> Column:
+    """Whether a trip is still under way at ``as_of``."""
+    return F.col("arrives_at") > as_of_literal(as_of)
+
+
+def departed_since(as_of: _dt.datetime, days: int) -> Column:
+    """Whether a trip departed since midnight ``days`` before ``as_of``."""
+    since = F.date_sub(F.to_date(as_of_literal(as_of)), days).cast(T.TimestampNTZType())
+    return F.col("departed_at") >= since
+
+
 def trips_in_progress(vehicles: DataFrame, trips: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """Trips arriving after ``as_of`` whose vehicle is on a trip, with elapsed hours.
 
@@ -90,7 +101,7 @@ def trips_in_progress(vehicles: DataFrame, trips: DataFrame, as_of: _dt.datetime
     on_trip = vehicles.where(F.col("status") == config.STATUS_ON_TRIP).select(
         F.col("id").alias("_vid"), "plate", "model"
     )
-    running = trips.where(F.col("arrives_at") > now)
+    running = trips.where(arrives_after(as_of))
     joined = running.join(on_trip, F.col("vehicle_id") == F.col("_vid"), "inner")
     micros = micros_between(F.col("departed_at"), now)
     hours = ((micros - micros % MICROS_PER_HOUR) / MICROS_PER_HOUR).cast(T.LongType())
@@ -115,8 +126,7 @@ def consumption_by_type(
     Both are means of per-trip ratios, computed in decimal and rounded to 2
     places; a trip with an undefined ratio is left out of that mean only.
     """
-    since = F.date_sub(F.to_date(as_of_literal(as_of)), days).cast(T.TimestampNTZType())
-    recent = trips.where(F.col("departed_at") >= since)
+    recent = trips.where(departed_since(as_of, days))
     joined = recent.join(
         vehicles.select(F.col("id").alias("_vid"), "vehicle_type"),
         F.col("vehicle_id") == F.col("_vid"),

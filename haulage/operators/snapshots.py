@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -235,6 +235,11 @@ def status_documents(status: DataFrame) -> DataFrame:
                           for c in status.columns])
 
 
+def open_events(events: DataFrame) -> DataFrame:
+    """Folded events that nobody has resolved; a NULL resolution is not open."""
+    return events.where(F.col("resolved") == F.lit(False))
+
+
 def open_alerts(events: DataFrame, vehicles: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """One alert per open event (folded ``resolved`` is false) with its age text.
 
@@ -245,8 +250,7 @@ def open_alerts(events: DataFrame, vehicles: DataFrame, as_of: _dt.datetime) ->
     """
     now = as_of_literal(as_of)
     plates = vehicles.select(F.col("id").alias("_vid"), "plate")
-    opened = events.where(F.col("resolved") == F.lit(False))
-    joined = opened.join(plates, F.col("vehicle_id") == F.col("_vid"), "left")
+    joined = open_events(events).join(plates, F.col("vehicle_id") == F.col("_vid"), "left")
     seconds = floor_div(micros_between(F.col("occurred_at"), now), 1_000_000)
     return joined.select(
         F.col("id").alias("event_id"),
@@ -266,16 +270,15 @@ def open_alerts(events: DataFrame, vehicles: DataFrame, as_of: _dt.datetime) ->
     )
 
 
-def _day_bounds(as_of: _dt.datetime):
+def departed_on(as_of: _dt.datetime) -> Column:
+    """Whether a trip departed on the date of ``as_of``."""
     start = F.to_date(as_of_literal(as_of)).cast(T.TimestampNTZType())
-    return start, start + F.expr("INTERVAL 1 DAY")
+    return (F.col("departed_at") >= start) & (F.col("departed_at") < start + F.expr("INTERVAL 1 DAY"))
 
 
 def today_activity(trips: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """Exactly one row: trips departing on the date of ``as_of`` and their km."""
-    start, end = _day_bounds(as_of)
-    today = trips.where((F.col("departed_at") >= start) & (F.col("departed_at") < end))
-    return today.agg(
+    return trips.where(departed_on(as_of)).agg(
         F.count(F.lit(1)).alias("trips_today"),
         F.coalesce(F.sum("distance_km"), F.lit(0)).cast(T.LongType()).alias("km_today"),
     )
@@ -288,13 +291,10 @@ def _dashboard_parts(
     alerts: DataFrame,
     as_of: _dt.datetime,
 ) -> list[DataFrame]:
-    start, end = _day_bounds(as_of)
     return [
         vehicles.select(F.lit("v").alias("_src"), "status"),
         drivers.select(F.lit("d").alias("_src")),
-        trips.where((F.col("departed_at") >= start) & (F.col("departed_at") < end)).select(
-            F.lit("t").alias("_src"), "distance_km"
-        ),
+        trips.where(departed_on(as_of)).select(F.lit("t").alias("_src"), "distance_km"),
         alerts.select(F.lit("a").alias("_src"), "priority"),
     ]
 
@@ -333,6 +333,17 @@ def _dashboard_columns(as_of: _dt.datetime) -> list:
     ]
 
 
+def status_counts(vehicles: DataFrame) -> DataFrame:
+    """The dashboard's vehicle counts alone, from the vehicles alone."""
+    status = F.col("status")
+    return vehicles.agg(
+        F.count(F.lit(1)).alias("fleet_total"),
+        _count_if(status == config.STATUS_AVAILABLE).alias("available"),
+        _count_if(status == config.STATUS_ON_TRIP).alias("on_trip"),
+        _count_if(status == config.STATUS_MAINTENANCE).alias("in_maintenance"),
+    )
+
+
 def percent_1dp(part, whole):
     """100 * part / whole to 1 place, halves to even, exact in decimal; NULL for 0."""
     ratio = F.try_divide(

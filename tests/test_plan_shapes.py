@@ -45,3 +45,30 @@ def test_plan_shape(spark, static_plans, name):
             assert "HashAggregate(keys=[]" in child or "_ordering_part" in child, (
                 f"{name}: single-partition exchange over {child.strip()[:120]}"
             )
+
+
+def _plan(spark, name):
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return getattr(jobs, name)(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_monthly_summary_needs_no_sorted_aggregation(spark, static_plans):
+    assert "SortAggregate" not in _plan(spark, "monthly_summary")
+
+
+@pytest.mark.parametrize("name", ["alerts_by_priority", "dashboard_metrics", "fleet_overview"])
+def test_alert_counts_read_no_texts(spark, static_plans, name):
+    assert "description" not in _plan(spark, name)
+
+
+def test_status_share_reads_only_vehicles(spark, static_plans):
+    plan = _plan(spark, "status_share")
+    assert plan.count("FileScan") == 1 and "status" in plan
+
+
+@pytest.mark.parametrize("name, column", [
+    ("today_activity", "departed_at"), ("consumption_by_type", "departed_at"),
+    ("trips_in_progress", "arrives_at"),
+])
+def test_time_filters_reach_the_trip_scan(spark, static_plans, name, column):
+    assert f"PushedFilters: [IsNotNull({column}), GreaterThan" in _plan(spark, name)
