@@ -164,3 +164,27 @@ def test_csv_read_fails_on_a_malformed_row(spark):
                           "value string").coalesce(1).write.text(folder)
     with _pytest.raises(Exception):
         csv_files.read_csv(spark, folder, "drivers").collect()
+
+
+def test_nightly_refresh_keeps_a_resolved_event_closed(spark, tables):
+    from datetime import datetime
+
+    from haulage import schemas
+    from haulage.plans import refresh
+    from haulage.sources import documents
+
+    # made-up events for the test: 1 is resolved and then sent again as open, 2 is open
+    versions = [(1, 1, True), (1, 2, False), (2, 1, False)]
+    rows = []
+    for event, day, resolved in versions:
+        row = dict.fromkeys(schemas.VEHICLE_EVENTS.fieldNames())
+        row |= {"id": event, "resolved": resolved, "received_at": datetime(2024, 1, day),
+                "occurred_at": datetime(2024, 1, 1)}
+        rows.append(tuple(row.values()))
+    events = spark.createDataFrame(rows, schemas.VEHICLE_EVENTS)
+    root = config.new_run_dir(spark, "test-nightly")
+    refresh.nightly_refresh(
+        spark, tables.csv_drops.limit(0), tables.vehicles.limit(0), tables.drivers.limit(0),
+        tables.trips.limit(0), events, tables.telemetry.limit(0), root, config.DEFAULT_AS_OF)
+    alerts = documents.read_collection(spark, f"{root}/documents/alerts", "event_id long")
+    assert [r.event_id for r in alerts.collect()] == [2]
