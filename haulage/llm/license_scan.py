@@ -66,7 +66,8 @@ def find_notices(docs: DataFrame, templates: Sequence[Template] = PHRASES + NOTI
     templates. A pair votes for the difference of both places, at which the
     template would begin. Votes for neighbouring differences are merged, so
     that a few missing or added words do no harm, and a place stands if enough
-    of the template's pairs voted for it. Templates need two words or more.
+    of the template's pairs voted for it. A pair that stands there repeatedly
+    counts once. Templates need two words or more.
     """
     spark = docs.sparkSession
     own = words(pa.array([t.text for t in templates]), ALPHANUMERIC)
@@ -90,13 +91,18 @@ def find_notices(docs: DataFrame, templates: Sequence[Template] = PHRASES + NOTI
                     [run.column("doc_id"), pa.ListArray.from_arrays(offsets, value)], names=["doc_id", "pairs"]
                 )
 
+    # One bit for each of a template's pairs, in as many numbers as the longest needs.
+    parts = range(max(n for _, _, _, n, _, _ in places) // 64 + 1)
+    bit = F.expr("shiftleft(1L, at % 64)")
+    seen = [F.bit_or(F.when(F.floor(F.col("at") / 64) == i, bit).otherwise(F.lit(0))).alias(f"seen{i}") for i in parts]
+
     votes = (
         docs.select(F.col("doc_id").cast("long"), "text")
         .mapInArrow(pairs, "doc_id long, pairs array<long>")
         .select("doc_id", F.posexplode("pairs").alias("place", "pair"))
         .join(F.broadcast(index), "pair")
         .groupBy("doc_id", "template", (F.col("place") - F.col("at")).alias("diagonal"))
-        .agg(F.count("*").alias("votes"), F.first("n").alias("n"), F.first("least").alias("least"), F.first("slack").alias("slack"))
+        .agg(F.count("*").alias("votes"), F.first("n").alias("n"), F.first("least").alias("least"), F.first("slack").alias("slack"), *seen)
         .where("slack > 0 or votes = n")
     )
     order = Window.partitionBy("doc_id", "template").orderBy("diagonal")
@@ -107,7 +113,7 @@ def find_notices(docs: DataFrame, templates: Sequence[Template] = PHRASES + NOTI
         .groupBy("doc_id", "template", "place")
         .agg(
             F.max_by("diagonal", F.struct("votes", -F.col("diagonal"))).alias("first_word"),
-            F.least(F.lit(1.0), F.sum("votes") / F.first("n")).alias("share"),
+            (sum(F.bit_count(F.bit_or(f"seen{i}")) for i in parts) / F.first("n")).alias("share"),
             F.first("least").alias("least"),
         )
         .where("share >= least")
