@@ -34,6 +34,8 @@ def url_items(url: str) -> Column:
             F.array(F.concat(F.lit("scheme="), F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^([^:/]*)://", 1))),
             F.array(F.concat(F.lit("host="), host), F.concat(F.lit("top="), F.element_at(labels, -1))),
             F.array(F.concat(F.lit("first="), F.element_at(labels, 1))),
+            # A site's name counts alike with and without a prefix such as www.
+            F.transform(labels, lambda name: F.concat(F.lit("label="), name)),
             F.transform(
                 F.filter(F.split(path, "/"), lambda p: (p != "") & ~p.rlike("[0-9]")), lambda p: F.concat(F.lit("path="), p)
             ),
