@@ -110,7 +110,7 @@ def _decimal_fits(fields: Column, header: Column, table: Column) -> Column:
         if isinstance(dtype, T.DecimalType):
             t, source = key.split("|")
             pos = F.array_position(header, F.lit(source))
-            value = F.when(pos > 0, F.element_at(fields, pos.cast("int")))
+            value = F.when(pos > 0, F.try_element_at(fields, pos.cast("int")))
             bad = (
                 (table == t)
                 & value.isNotNull()
@@ -156,7 +156,7 @@ def parse_lines(drops: DataFrame) -> DataFrame:
         split_fields(F.col("_header_text")).alias("header"),
         F.col("_header_text"),
     )
-    first = F.element_at(F.col("fields"), 1)
+    first = F.try_element_at(F.col("fields"), F.lit(1))
     kinds = F.transform(
         F.col("header"),
         lambda h: F.try_element_at(
@@ -214,7 +214,7 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 def _typed_value(fields: Column, header: Column, source: str, dtype: T.DataType) -> Column:
     pos = F.array_position(header, F.lit(source))
-    raw = F.when(pos > 0, F.element_at(fields, pos.cast("int")))
+    raw = F.when(pos > 0, F.try_element_at(fields, pos.cast("int")))
     value = F.when(raw != "", raw)
     if isinstance(dtype, T.BooleanType):
         return F.when(value.isNull(), F.lit(None).cast(T.BooleanType())).otherwise(

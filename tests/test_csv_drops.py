@@ -149,6 +149,7 @@ def test_empty_leading_and_trailing_fields(spark):
         ("landing/x/lote-000/motoristas.csv", 3, "7,,", dt.datetime(2024, 1, 1)),
         ("landing/x/lote-000/motoristas.csv", 4, '8,"Silva, Bia",', dt.datetime(2024, 1, 1)),
         ("landing/x/lote-000/motoristas.csv", 5, "9,Caio", dt.datetime(2024, 1, 1)),
+        ("landing/x/lote-000/motoristas.csv", 6, '2,"abc,3.00', dt.datetime(2024, 1, 1)),
     ]
     from haulage.operators import csv_drops
 
@@ -157,7 +158,7 @@ def test_empty_leading_and_trailing_fields(spark):
     assert parsed[2] == ("id", ["", "Ana", "3000"], None)
     assert parsed[3] == (None, ["7", "", ""], 7)
     assert parsed[4] == (None, ["8", "Silva, Bia", ""], 8)
-    assert parsed[5][0] == "field_count"
+    assert parsed[5][0] == parsed[6][0] == "field_count"
     typed = {r.id: (r.name, r.salary) for r in csv_drops.typed_rows(
         csv_drops.parse_lines(spark.createDataFrame(rows, schemas.CSV_DROPS)), "drivers").collect()}
     assert typed == {7: (None, None), 8: ("Silva, Bia", None)}
