@@ -114,10 +114,10 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0
         }], _SEGMENT)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, part = word_tokenizer(tokenizer), TaskContext.get().partitionId()
+        part = TaskContext.get().partitionId()
         held, size, number = [], 0, 0
-        for batch in batches:
-            for run in runs(batch, "text"):
+        with word_tokenizer(tokenizer) as coder:
+            for run in (r for batch in batches for r in runs(batch, "text")):
                 ids, offsets = coder.encode(run.column("text"), end_id)
                 held.append((run.column("doc_id").to_pylist(), np.diff(offsets), ids))
                 size += len(ids)

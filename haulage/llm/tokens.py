@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
 import pyarrow as pa
 
-#: Distinct words whose ids a task keeps; beyond it, it starts afresh.
-KNOWN_WORDS = 500_000
+#: Bytes of distinct words whose ids a task keeps; beyond it, it starts afresh.
+KNOWN_BYTES = 2 << 20
 
 # Where texts may be cut, by byte values. White space may follow 0xC2 and
 # 0xE1-0xE3, the first bytes of its non-ASCII characters. "|" is no cut, as
@@ -21,7 +25,7 @@ _VISIBLE = np.zeros(256, bool)
 _VISIBLE[0x21:0x7F] = True
 
 
-def _cuts(data: np.ndarray) -> np.ndarray:
+def word_cuts(data: np.ndarray) -> np.ndarray:
     """Whether a word may begin at each byte: at a single space before a visible
     character, at a sign after a letter, and before and after a lone line break."""
     cut = np.zeros(len(data) + 1, bool)
@@ -36,45 +40,50 @@ def _cuts(data: np.ndarray) -> np.ndarray:
 _OPEN: dict[str, "WordTokenizer"] = {}
 
 
-def word_tokenizer(path: str) -> "WordTokenizer":
-    """The process's tokenizer for a file; it keeps known words from task to task."""
+@contextmanager
+def word_tokenizer(path: str) -> Iterator["WordTokenizer"]:
+    """The process's tokenizer for a file; it forgets its words when the task is done."""
     if path not in _OPEN:
         _OPEN[path] = WordTokenizer(path)
-    return _OPEN[path]
+    try:
+        yield _OPEN[path]
+    finally:
+        _OPEN[path].forget()
 
 
-class WordTokenizer:
+class WordCoder(ABC):
     """Encodes texts word by word, each distinct word once.
 
-    This gives the ids of encoding whole texts for tokenizers that never join
-    a space to the word before it, as byte-level BPE and BPE with word ends do.
+    A subclass says where words may begin, so that their ids are those of
+    encoding the whole text, and encodes lists of words.
     """
 
-    def __init__(self, path: str):
-        import os
+    def __init__(self) -> None:
+        self.forget()
 
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+    @abstractmethod
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        """Whether a word may begin at each byte of ``data``, and at its end."""
 
-        self._tokenizer = Tokenizer.from_file(path)
-        special = {t.content: i for i, t in self._tokenizer.get_added_tokens_decoder().items() if t.special}
-        self._mark, self._mark_id = next(iter(special.items()))
-        self._forget()
+    @abstractmethod
+    def encode_words(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, one after the other, and how many each has."""
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self._known: dict[str, int] = {}
+        self._size = 0
         self._ids = np.zeros(0, np.uint32)
         self._starts = np.zeros(0, np.int64)
         self._lengths = np.zeros(0, np.int64)
 
-    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts, each with ``end_id`` after it, and where each text begins."""
+    def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, each with ``end_id`` after it if given, and where each text begins."""
         texts = pa.concat_arrays([texts.fill_null("").cast(pa.large_string())])
         n = len(texts)
         at = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + n + 1]
         data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[at[0] : at[-1]]
         at = at - at[0]
-        cut = _cuts(data)
+        cut = self.cuts(data)
         # The last byte of a text has nothing after it.
         cut[at[1:][at[1:] > 0] - 1] = False
         cut[at] = True
@@ -86,26 +95,51 @@ class WordTokenizer:
         lengths = self._lengths[which]
         begins = np.concatenate([[0], np.cumsum(lengths)])
         first = begins[np.searchsorted(cuts, at)]  # of each text, without end ids
+        source = np.arange(begins[-1]) + np.repeat(self._starts[which] - begins[:-1], lengths)
+        if end_id is None:
+            return self._ids[source], first
         ids = np.full(begins[-1] + n, end_id, np.uint32)
         owner_shift = np.repeat(np.arange(n), np.diff(first))
-        source = np.arange(begins[-1]) + np.repeat(self._starts[which] - begins[:-1], lengths)
         ids[np.arange(begins[-1]) + owner_shift] = self._ids[source]
         return ids, first + np.arange(n + 1)
 
     def _look_up(self, words: list[str]) -> np.ndarray:
-        if len(self._known) > KNOWN_WORDS:
-            self._forget()
+        if self._size > KNOWN_BYTES:
+            self.forget()
         new = [w for w in words if w not in self._known]
         if new:
             self._known.update(zip(new, range(len(self._known), len(self._known) + len(new))))
-            ids, lengths = self._encode_words(new)
+            self._size += sum(map(len, new))
+            ids, lengths = self.encode_words(new)
             self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(lengths) - lengths])
             self._lengths = np.concatenate([self._lengths, lengths])
             self._ids = np.concatenate([self._ids, ids])
         return np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
 
-    def _encode_words(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of words in one call, told apart by a special token between them."""
+
+class WordTokenizer(WordCoder):
+    """Words for a file of the ``tokenizers`` library.
+
+    It must never join a space to the word before it, as byte-level BPE and BPE
+    with word ends do.
+    """
+
+    def __init__(self, path: str):
+        import os
+
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        self._tokenizer = Tokenizer.from_file(path)
+        special = {t.content: i for i, t in self._tokenizer.get_added_tokens_decoder().items() if t.special}
+        self._mark, self._mark_id = next(iter(special.items()))
+
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        return word_cuts(data)
+
+    def encode_words(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode in one call, with a special token between words to tell them apart."""
         marked = [self._mark in w for w in new]
         if any(marked):
             found = [e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 #: Texts are hashed in runs of about this many bytes, which bounds the memory
 #: of a task whatever the size of its Arrow batches.
-RUN_BYTES = 4 << 20
+RUN_BYTES = 1 << 20
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -54,7 +54,7 @@ _POWERS: dict[str, np.ndarray] = {}
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse, modulo 2**64."""
-    if len(_POWERS.get("up", ())) < n:
+    if "up" not in _POWERS or len(_POWERS["up"]) < n:
         size = max(n, RUN_BYTES + (1 << 18))
         inverse = np.array([pow(int(_STEP), -1, 1 << 64)], np.uint64)[0]
         for name, base in (("up", _STEP), ("down", inverse)):
