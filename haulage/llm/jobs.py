@@ -9,15 +9,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulage import config
 from haulage.llm import (
+    alignment,
     decontamination,
     embedding_dedup,
     jaccard_join,
+    lexical_search,
     license_scan,
+    mixing,
     packing,
     passage_dedup,
     quality,
@@ -138,3 +141,23 @@ def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every occurrence of a passage that stands in two or more documents."""
     return passage_dedup.repeated_passages(_table(spark, tables_dir, "documents"))
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mixture takes of every document, with sources weighing 1, 2, 3, 1, 2, 3 and so on by name."""
+    docs = _table(spark, tables_dir, "documents")
+    by_name = Window.orderBy(F.col("source").asc_nulls_last())
+    weights = docs.select("source").distinct().select("source", ((F.row_number().over(by_name) - 1) % 3 + 1).alias("weight"))
+    return mixing.mix_sources(docs, weights).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by weighted terms."""
+    index, n_docs = lexical_search.build_index(_table(spark, tables_dir, "documents"))
+    return lexical_search.search(index, n_docs, _table(spark, tables_dir, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer match in every document."""
+    docs = _table(spark, tables_dir, "documents")
+    return alignment.align_tokens(docs, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model")).drop("pairs")
