@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,32 +37,43 @@ FAN_IN = 16
 COMMON_PAIRS = 1 << 18
 
 
-class ByteLevelCoder(WordCoder):
-    """Plain ids of a byte-level BPE file of the ``tokenizers`` library."""
+#: How byte-level BPE splits texts before it merges bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-    def __init__(self, path: str):
-        import os
 
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+class ByteLevelCoder:
+    """Plain ids of a byte-level BPE file of the ``tokenizers`` library.
+
+    The file's vocabulary is handed to ``tiktoken``, which is faster on texts
+    with many distinct words. Entries are numbered in the order of their merges.
+    """
+
+    def __init__(self, path: str):
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
-        super().__init__()
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         # The 188 printable Latin-1 characters stand for their own bytes, and those from 256 on for the others in order.
         printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         rest = [b for b in range(256) if b not in printable]
         byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(rest)}
-        entries = sorted(self._tokenizer.get_vocab(with_added_tokens=True).items(), key=lambda e: e[1])
-        self.spelling = [b""] * (entries[-1][1] + 1)
-        for entry, i in entries:
-            self.spelling[i] = bytes(byte_of[c] for c in entry) if all(c in byte_of for c in entry) else entry.encode()
+        file = Tokenizer.from_file(path)
+        special = {t.content for t in file.get_added_tokens_decoder().values()}
+        entries = {i: entry for entry, i in file.get_vocab(with_added_tokens=True).items()}
+        self.spelling = [
+            e.encode() if e in special else bytes(byte_of[c] for c in e) for e in (entries.get(i, "") for i in range(max(entries) + 1))
+        ]
+        ranks = {self.spelling[i]: i for i, e in entries.items() if e not in special}
+        self._coder = Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def cuts(self, data: np.ndarray) -> np.ndarray:
         return word_cuts(data)
 
-    def encode_words(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        return _joined([e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)])
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, lengths = _joined([self._coder.encode_ordinary(t) for t in texts.to_pylist()])
+        return ids, np.concatenate([[0], np.cumsum(lengths)])
+
+    def forget(self) -> None:
+        """Nothing is kept between texts."""
 
 
 class PieceCoder(WordCoder):
@@ -94,7 +106,7 @@ class PieceCoder(WordCoder):
 
 def _joined(found: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.fromiter(map(len, found), np.int64, len(found))
-    return np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum())), lengths
+    return np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths
 
 
 @dataclass
