@@ -4,6 +4,7 @@ from haulage.functions.columns import (
     as_of_literal,
     dict_lookup,
     duration_text,
+    epoch_micros,
     floor_div,
     micros_between,
     month_key,
@@ -17,6 +18,7 @@ __all__ = [
     "as_of_literal",
     "dict_lookup",
     "duration_text",
+    "epoch_micros",
     "exclusive_prefix",
     "floor_div",
     "micros_between",

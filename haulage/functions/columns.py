@@ -48,6 +48,12 @@ def micros_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end)
 
 
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds from 1970 to a zoneless timestamp, whatever the session time zone."""
+    seconds = (ts - as_of_literal("1970-01-01 00:00:00")).cast("interval second").cast("decimal(20,6)")
+    return (seconds * MICROS_PER_SECOND).cast(T.LongType())
+
+
 def round_2dp(x: Column) -> Column:
     """Round to 2 places, halves away from zero, as a double.
 

@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from haulage import config
-from haulage.operators import documents, feeds, operations, quality, snapshots, warehouse
+from haulage.operators import documents, feeds, operations, quality, snapshots, speeding, trip_usage, warehouse
 from haulage.sources.tables import FleetTables
 
 AS_OF = config.DEFAULT_AS_OF
@@ -338,6 +338,25 @@ def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.table_counts(tables)
 
 
+# Trips and telemetry together ------------------------------------------------
+
+def trip_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the vehicle's device recorded during each trip."""
+    t = _t(spark, tables_dir)
+    return trip_usage.trip_telemetry(_trips(t), feeds.telemetry_readings(t.telemetry))
+
+
+def vehicle_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each month every vehicle was under way, and double-booked."""
+    t = _t(spark, tables_dir)
+    return trip_usage.vehicle_utilization(_trips(t), t.vehicles)
+
+
+def speeding_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Speeding episodes of the whole telemetry feed: the batch form of the stream."""
+    return speeding.speeding_episodes(_t(spark, tables_dir).telemetry)
+
+
 # CSV deliveries ----------------------------------------------------------------
 
 def _ingested_store(spark: SparkSession, t: FleetTables) -> str:
