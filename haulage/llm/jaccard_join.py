@@ -18,6 +18,9 @@ from haulage.llm.wordhash import NOT_SPACE, runs, words
 BUCKET_BYTES = 24 << 20
 
 
+_SCATTERED = pa.schema([("bucket", pa.int64()), *((name, pa.binary()) for name in ("ids", "sizes", "counts", "hashes"))])
+
+
 def similar_documents(
     docs: DataFrame, width: int = 5, percent: int = 75, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -81,63 +84,90 @@ def similar_documents(
     )
 
 
+def _frequent(docs: DataFrame, width: int) -> np.ndarray:
+    """Shingles that about a hundredth of all documents or more hold, sorted.
+
+    There are at most 200 times as many as a document has on average. Each run
+    of texts reports those that are as frequent within it.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in (r for batch in batches for r in runs(batch, "text")):
+            found, held = np.unique(np.concatenate(words(run.column("text"), NOT_SPACE).shingle_sets(width)), return_counts=True)
+            often = (held > 1) & (held * 100 >= run.num_rows)
+            yield pa.RecordBatch.from_pydict({
+                "shingle": np.append(found[often].view(np.int64), 0), "held": np.append(held[often], 0),
+                "docs": np.append(np.zeros(np.count_nonzero(often), np.int64), run.num_rows),
+            })
+
+    counts = saved(docs.select("text").mapInArrow(count, "shingle long, held long, docs long").groupBy("shingle").agg(
+        F.sum("held").alias("held"), F.sum("docs").alias("docs")
+    ), "frequent-shingles")
+    n_docs = counts.agg(F.sum("docs")).first()[0] or 0
+    found = counts.where((F.col("held") > 1) & (F.col("held") * 200 >= n_docs)).select("shingle").toArrow()
+    return np.sort(np.asarray(found.column("shingle").combine_chunks()).view(np.uint64))
+
+
 def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document its set's size, the shared part of its prefix and a hash of its shared shingles."""
+    """Per document its set's size, the shared part of its prefix and a hash of its shared shingles.
+
+    Shingles are dealt out by hash to tasks that count the documents of each.
+    Those of :func:`_frequent` are known to be shared and rank last, so they
+    stay with their documents and do not gather in one task.
+    """
     buckets = max(1, math.ceil(text_bytes(docs) / BUCKET_BYTES))
+    frequent = _frequent(docs, width)
+
+    def packed(bucket: int, *columns: np.ndarray) -> dict:
+        return {"bucket": bucket} | {name: c.tobytes() for name, c in zip(("ids", "sizes", "counts", "hashes"), columns)}
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Deal shingles out by hash range: 32 bits within a range tell them apart."""
-        for batch in batches:
-            for run in runs(batch, "text"):
-                ids = np.asarray(run.column("id"))
-                sets = words(run.column("text"), NOT_SPACE).shingle_sets(width)
-                sizes = np.array([len(s) for s in sets], np.int32)
-                hashes = np.concatenate(sets)
-                owner = np.repeat(np.arange(len(sets)), sizes)
-                bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-                order = np.argsort(bucket.astype(np.uint32), kind="stable")
-                cuts = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
-                rows = [(-1 - int(ids[0]) % buckets, ids, sizes, np.zeros(len(ids), np.int32), b"")]
-                for b in range(buckets):
-                    at = order[cuts[b] : cuts[b + 1]]
-                    if len(at):
-                        own, counts = np.unique(owner[at], return_counts=True)
-                        rows.append((b, ids[own], sizes[own], counts.astype(np.int32), hashes[at].astype(np.uint32)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([r[0] for r in rows], pa.int64())]
-                    + [pa.array([bytes(r[i]) for r in rows], pa.binary()) for i in range(1, 5)],
-                    names=["bucket", "ids", "sizes", "counts", "hashes"],
-                )
+        for run in (r for batch in batches for r in runs(batch, "text")):
+            ids = np.asarray(run.column("id"))
+            sets = words(run.column("text"), NOT_SPACE).shingle_sets(width)
+            sizes = np.array([len(s) for s in sets], np.int32)
+            hashes = np.concatenate(sets)
+            owner = np.repeat(np.arange(len(sets)), sizes)
+            often = np.isin(hashes, frequent)
+            last = (np.int64(255) << 55) | (hashes[often] >> np.uint64(9)).astype(np.int64)
+            rows = [packed(-1 - int(ids[0]) % buckets, ids, sizes, np.bincount(owner[often], minlength=len(ids)).astype(np.int32), last)]
+            hashes, owner = hashes[~often], owner[~often]
+            bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+            order = np.argsort(bucket.astype(np.uint32), kind="stable")
+            used, first = np.unique(bucket[order], return_index=True)
+            for b, at in zip(used.tolist(), np.split(order, first[1:])):
+                own, counts = np.unique(owner[at], return_counts=True)
+                rows.append(packed(b, ids[own], sizes[own], counts.astype(np.int32), hashes[at].astype(np.uint32)))
+            yield pa.RecordBatch.from_pylist(rows, _SCATTERED)
 
     def count(table: pa.Table) -> pa.Table:
-        """Find the shingles of this range that several documents hold."""
+        """One row for each document and shingle of this range that several documents hold."""
         bucket = table.column("bucket")[0].as_py()
         ids, sizes, counts, hashes = (
             np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-            for name, kind in (("ids", np.int64), ("sizes", np.int32), ("counts", np.int32), ("hashes", np.uint32))
+            for name, kind in (("ids", np.int64), ("sizes", np.int32), ("counts", np.int32), ("hashes", np.int64 if bucket < 0 else np.uint32))
         )
-        if bucket < 0:
-            ranks, lengths = np.zeros(0, np.int64), np.zeros(len(ids), np.int32)
+        owner = np.repeat(np.arange(len(ids)), counts)
+        if bucket < 0:  # whole documents: one row each, and their frequent shingles
+            ranks = pa.concat_arrays([pa.nulls(len(ids), pa.int64()), pa.array(hashes)])
+            owner = np.concatenate([np.arange(len(ids)), owner])
         else:
             _, which, held = np.unique(hashes, return_inverse=True, return_counts=True)
             often = held[which]
             again = often > 1
             # Rarest first: the top bits grow with the number of documents.
-            rarity = np.minimum(255, 8 * np.log2(often[again])).astype(np.int64)
-            ranks = (rarity << 55) | (bucket << 32) | hashes[again].astype(np.int64)
-            owner = np.repeat(np.arange(len(ids)), counts)[again]
-            lengths = np.bincount(owner, minlength=len(ids))
-            keep = lengths > 0
-            ids, sizes, lengths = ids[keep], sizes[keep], lengths[keep]
-        offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-        return pa.table({"id": ids, "n": sizes.astype(np.int64), "ranks": pa.ListArray.from_arrays(offsets, ranks)})
+            rarity = np.minimum(254, 8 * np.log2(often[again])).astype(np.int64)
+            ranks = pa.array((rarity << 55) | (bucket << 32) | hashes[again].astype(np.int64))
+            owner = owner[again]
+        return pa.table({"id": ids[owner], "n": sizes[owner].astype(np.int64), "rank": ranks})
 
     shared = (
         docs.mapInArrow(scatter, "bucket long, ids binary, sizes binary, counts binary, hashes binary")
         .groupBy("bucket")
-        .applyInArrow(count, "id long, n long, ranks array<long>")
+        .applyInArrow(count, "id long, n long, rank long")
         .groupBy("id")
-        .agg(F.max("n").alias("n_shingles"), F.flatten(F.collect_list("ranks")).alias("ranks"))
+        .agg(F.max("n").alias("n_shingles"), F.collect_list("rank").alias("ranks"))
     )
     # Shingles that no other document holds come first in the order.
     first = F.expr(
