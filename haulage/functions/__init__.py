@@ -6,6 +6,7 @@ from haulage.functions.columns import (
     duration_text,
     epoch_micros,
     floor_div,
+    folded_text,
     micros_between,
     month_key,
     ratio_2dp,
@@ -21,6 +22,7 @@ __all__ = [
     "epoch_micros",
     "exclusive_prefix",
     "floor_div",
+    "folded_text",
     "micros_between",
     "month_key",
     "rank_ascending",

@@ -7,6 +7,7 @@ code generation; none needs a Python UDF.
 from __future__ import annotations
 
 import datetime as _dt
+import unicodedata
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -90,6 +91,23 @@ def duration_text(seconds: Column) -> Column:
     ).otherwise(F.concat(day_part, clock))
 
 
+def _base_letters() -> tuple[str, str]:
+    """Letters that Unicode composes of a base letter and marks, and those base letters."""
+    composed = [(chr(c), unicodedata.normalize("NFD", chr(c))) for c in range(0xC0, 0x2000)]
+    pairs = [(c, d[0]) for c, d in composed if len(d) > 1 and all(unicodedata.combining(m) for m in d[1:])]
+    return "".join(c for c, _ in pairs), "".join(b for _, b in pairs)
+
+
+def folded_text(text: Column) -> Column:
+    """Text in lower case, without accents or outer white space, and with single spaces.
+
+    Composed and decomposed spellings give the same result, and folding it
+    again changes nothing.
+    """
+    plain = F.regexp_replace(F.translate(F.lower(text), *_base_letters()), r"\p{M}+", "")
+    return F.trim(F.regexp_replace(plain, r"[\s\p{Z}]+", " "))
+
+
 def dict_lookup(key: Column, mapping: Mapping[str, object]) -> Column:
     """Exact-match lookup in a small constant dictionary; NULL when absent."""
     result = None

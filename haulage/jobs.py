@@ -142,7 +142,18 @@ def top_drivers_by_km(spark: SparkSession, tables_dir: str, k: int = 5) -> DataF
 
 def current_month_cost(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     """Fuel cost and km of the month containing the reference time."""
-    return warehouse.current_month_cost(_monthly(_t(spark, tables_dir)), as_of)
+    trips = feeds.current_trips_where(_t(spark, tables_dir).trips, warehouse.departed_in_month(as_of))
+    return warehouse.current_month_cost(warehouse.monthly_summary(trips), as_of)
+
+
+def monthly_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late and corrected trips changed each month's figures after its close."""
+    return warehouse.monthly_restatement(_t(spark, tables_dir).trips)
+
+
+def route_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, km, cost and typical duration of every route."""
+    return warehouse.route_costs(_trips(_t(spark, tables_dir)))
 
 
 # Operations -----------------------------------------------------------------
@@ -252,7 +263,7 @@ def dashboard_metrics(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> Data
 def fleet_overview(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     """One-row cross-tier report with this month's cost."""
     t = _t(spark, tables_dir)
-    trips = _trips(t)
+    trips = feeds.current_trips_where(t.trips, warehouse.departed_in_month(as_of))
     return snapshots.fleet_overview(t.vehicles, t.drivers, trips, snapshots.open_events(_events(t)), as_of)
 
 
@@ -399,6 +410,23 @@ def apply_csv_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.apply_batches(spark, store, merge_base_tables(t))
 
 
+def vehicle_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """All versions of every vehicle, from the stored rows and later deliveries.
+
+    With a ``root`` that has a history, the deliveries are added to it.
+    """
+    from haulage.operators import csv_drops
+    from haulage.plans import history
+    from haulage.sources import versions
+
+    t = _t(spark, tables_dir)
+    root = root or config.new_run_dir(spark, "vehicle_history")
+    if versions.current(spark, root) is None:
+        history.start_history(spark, root, t.vehicles)
+    history.add_deliveries(spark, root, csv_drops.typed_rows(csv_drops.parse_lines(t.csv_drops), "vehicles"))
+    return history.history(spark, root)
+
+
 # Loads, tiers and round trips ---------------------------------------------------
 
 def _load_tables(t: FleetTables) -> dict[str, DataFrame]:

@@ -10,11 +10,19 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from haulage.functions import as_of_literal, month_key, rank_ascending, ratio_2dp, round_2dp
+from haulage.functions import (
+    as_of_literal,
+    folded_text,
+    micros_between,
+    month_key,
+    rank_ascending,
+    ratio_2dp,
+    round_2dp,
+)
 
 MONEY = T.DecimalType(20, 2)
 
@@ -187,3 +195,70 @@ def current_month_cost(monthly: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """Fuel cost and km of the calendar month containing ``as_of``; no row if empty."""
     month = month_key(as_of_literal(as_of))
     return monthly.where(F.col("month") == month).select("month", "total_cost", "total_km")
+
+
+def departed_in_month(as_of: _dt.datetime) -> Column:
+    """Whether a trip departs in the calendar month containing ``as_of``; scans can filter by it."""
+    first = as_of.replace(day=1, hour=0, minute=0, second=0, microsecond=0)
+    after = (first + _dt.timedelta(days=31)).replace(day=1)
+    return (F.col("departed_at") >= as_of_literal(first)) & (F.col("departed_at") < as_of_literal(after))
+
+
+def monthly_restatement(trips: DataFrame) -> DataFrame:
+    """Each month as it was reported at its close, beside what is known now.
+
+    ``trips`` has all received versions. The report at a month's close uses the
+    rows received before the next month began. A version counts there if it had
+    arrived by then and its successor had not, and now if it has no successor,
+    so one ordering of each trip's versions serves both.
+    """
+    successor = F.lead("received_at").over(Window.partitionBy("id").orderBy("received_at"))
+    closes = F.add_months(F.trunc(F.to_date("departed_at"), "month"), 1).cast(T.TimestampNTZType())
+    versions = trips.select("id", "departed_at", "distance_km", "fuel_cost", "received_at", successor.alias("_next"))
+    now = F.col("_next").isNull()
+    at_close = (F.col("received_at") < closes) & (now | (F.col("_next") >= closes))
+
+    def total(column: str, counts: Column) -> Column:
+        return F.coalesce(F.sum(F.when(counts, F.col(column))), F.lit(0))
+
+    cost_now, cost_at_close = total("fuel_cost", now).cast(MONEY), total("fuel_cost", at_close).cast(MONEY)
+    return versions.where(F.col("departed_at").isNotNull() & (now | at_close)).groupBy(_month().alias("month")).agg(
+        F.count_if(at_close).alias("trips_at_close"),
+        F.count_if(now).alias("trips_now"),
+        total("distance_km", at_close).alias("km_at_close"),
+        total("distance_km", now).alias("km_now"),
+        cost_at_close.alias("cost_at_close"),
+        cost_now.alias("cost_now"),
+        (cost_now - cost_at_close).cast(MONEY).alias("cost_change"),
+    )
+
+
+def route_costs(trips: DataFrame) -> DataFrame:
+    """Trips, km, fuel cost and median duration per route, with a city's spellings merged.
+
+    Durations are counted per distinct value first. The middle ones are then
+    found from running counts, so that no route's trips are held in memory.
+    """
+    micros = micros_between(F.col("departed_at"), F.col("arrives_at"))
+    route = ["origin", "destination"]
+    values = (
+        trips.select(
+            *[folded_text(F.col(c)).alias(c) for c in route], "distance_km", "fuel_cost", F.when(micros > 0, micros).alias("micros")
+        )
+        .groupBy(*route, "micros")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("distance_km").alias("km"), F.sum("fuel_cost").alias("cost"))
+    )
+    timed = F.when(F.col("micros").isNotNull(), F.col("n"))
+    whole = Window.partitionBy(*route)
+    placed = values.withColumns({
+        "_upto": F.sum(timed).over(whole.orderBy(F.col("micros").asc_nulls_first())), "_all": F.sum(timed).over(whole),
+    })
+    # The middle one of an odd number, or both of an even one.
+    low, high = (F.min(F.when(2 * F.col("_upto") >= F.col("_all") + more, F.col("micros"))) for more in (0, 1))
+    return placed.groupBy(*route).agg(
+        F.sum("n").alias("trip_count"),
+        F.sum("km").cast(T.LongType()).alias("total_km"),
+        F.sum("cost").cast(MONEY).alias("total_cost"),
+        ratio_2dp(F.sum("cost"), F.sum("km")).alias("cost_per_km"),
+        ((low + high) / 2 / 3_600_000_000).alias("median_hours"),
+    )
