@@ -466,6 +466,29 @@ def build_document_tier(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> Da
     )
 
 
+def refresh_changed_documents(spark: SparkSession, tables_dir: str, as_of=AS_OF, root: str | None = None) -> DataFrame:
+    """Bring the stored status documents up to date after CSV deliveries, and list the changes.
+
+    With a ``root`` that holds the documents already, they are taken from there.
+    """
+    from haulage import schemas
+    from haulage.plans import ingest, tiers
+    from haulage.sources import documents as store
+    from haulage.sources import versions
+
+    t = _t(spark, tables_dir)
+    root = root or config.new_run_dir(spark, "status_documents")
+    if versions.current(spark, root) is None:
+        store.replace_collection(_docs(t, as_of), root, "plate")
+    delivered = _ingested_store(spark, t)
+    ingest.apply_batches(spark, delivered, merge_base_tables(t))
+    merged = ingest.latest_tables(spark, delivered)
+    status = snapshots.vehicle_status(merged["vehicles"], merged["trips"], merged["drivers"], as_of, t.telemetry)
+    return tiers.refresh_changed_documents(
+        spark, snapshots.status_documents(status), root, "plate", schemas.VEHICLE_STATUS_DOC
+    )
+
+
 def csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the four tables as source-format CSV and read them back."""
     from haulage.plans import round_trips

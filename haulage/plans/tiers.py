@@ -6,6 +6,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from haulage import schemas
 from haulage.operators import snapshots, warehouse
@@ -106,5 +107,35 @@ def collection(spark: SparkSession, root: str, name: str) -> DataFrame:
     return documents.read_collection(spark, f"{root}/{name}", COLLECTION_SCHEMAS[name])
 
 
-__all__ = ["build_document_tier", "build_warehouse_tier", "collection"]
+def refresh_changed_documents(
+    spark: SparkSession, docs: DataFrame, root: str, key: str, schema: T.StructType, ignored: tuple[str, ...] = ("updated_at",)
+) -> DataFrame:
+    """Bring the collection at ``root`` up to ``docs``, writing only documents that differ.
+
+    Returns ``key``, ``change`` (added, removed or changed) and the sorted
+    ``changed_fields``. Nulls are equal to each other, nested fields are
+    compared whole, and ``ignored`` fields never count as a difference.
+    """
+    names = schema.names
+    compared = sorted(c for c in names if c != key and c not in ignored)
+    before = documents.read_collection(spark, root, schema).select(key, F.struct(*names).alias("_before"))
+    after = docs.select(key, F.struct(*names).alias("_after"))
+    differs = [F.when(~F.col(f"_before.{c}").eqNullSafe(F.col(f"_after.{c}")), F.lit(c)) for c in compared]
+    change = (
+        F.when(F.col("_before").isNull(), "added").when(F.col("_after").isNull(), "removed").when(F.size("changed_fields") > 0, "changed")
+    )
+    both = F.col("_before").isNotNull() & F.col("_after").isNotNull()
+    folder = versions.new_version(f"{root}/differences")
+    before.join(after, key, "full_outer").withColumn(
+        "changed_fields", F.when(both, F.array_compact(F.array(*differs))).otherwise(F.array().cast("array<string>"))
+    ).withColumn("change", change).where("change is not null").drop("_before").write.parquet(folder)
+    found = spark.read.parquet(folder)
+    if not found.isEmpty():
+        documents.change_documents(
+            found.where("change <> 'removed'").select("_after.*"), found.where("change = 'removed'"), root, key
+        )
+    return found.select(key, "change", "changed_fields")
+
+
+__all__ = ["build_document_tier", "build_warehouse_tier", "collection", "refresh_changed_documents"]
 
