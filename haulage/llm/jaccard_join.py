@@ -15,7 +15,7 @@ from haulage.llm.tables import saved, text_bytes
 from haulage.llm.wordhash import NOT_SPACE, runs, words
 
 #: Text bytes whose shingles one task counts together.
-BUCKET_BYTES = 24 << 20
+BUCKET_BYTES = 8 << 20
 
 
 _SCATTERED = pa.schema([("bucket", pa.int64()), *((name, pa.binary()) for name in ("ids", "sizes", "counts", "hashes"))])
