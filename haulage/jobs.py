@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from haulage import config
-from haulage.operators import documents, feeds, operations, quality, snapshots, speeding, trip_usage, warehouse
+from haulage.operators import categories, documents, feeds, operations, quality, snapshots, speeding, trip_usage, warehouse
 from haulage.sources.tables import FleetTables
 
 AS_OF = config.DEFAULT_AS_OF
@@ -351,6 +351,25 @@ def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Trips and telemetry together ------------------------------------------------
 
+def standardize_categories(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """What each stored spelling of a category became.
+
+    Writes the cleaned ``vehicles`` and ``vehicle_events`` under ``root`` (a new
+    run folder if not given; it must not hold them yet), and beside them
+    ``unknown_values``: the rows whose value means no category.
+    """
+    root = root or config.new_run_dir(spark, "standardize_categories")
+    t = _t(spark, tables_dir)
+    found, unknown = [], []
+    for name, columns in categories.CATEGORIES.items():
+        table = getattr(t, name)
+        categories.standardized(table, columns).write.parquet(f"{root}/{name}")
+        found.append(categories.spellings(table, name, columns))
+        unknown.append(categories.unknown_values(table, name, columns))
+    unknown[0].unionByName(unknown[1]).write.parquet(f"{root}/unknown_values")
+    return found[0].unionByName(found[1])
+
+
 def trip_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the vehicle's device recorded during each trip."""
     t = _t(spark, tables_dir)
