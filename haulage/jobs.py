@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from haulage import config
-from haulage.operators import categories, documents, feeds, operations, quality, snapshots, speeding, trip_usage, warehouse
+from haulage.operators import categories, documents, feeds, operations, quality, snapshots, speeding, trip_order, trip_usage, warehouse
 from haulage.sources.tables import FleetTables
 
 AS_OF = config.DEFAULT_AS_OF
@@ -376,6 +376,16 @@ def trip_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trip_usage.trip_telemetry(_trips(t), feeds.telemetry_readings(t.telemetry))
 
 
+def driver_rest_breaches(spark: SparkSession, tables_dir: str, min_rest_hours: float = 11) -> DataFrame:
+    """Trips that a driver began without enough rest, or while still under way."""
+    return trip_order.driver_rest_breaches(_trips(_t(spark, tables_dir)), min_rest_hours)
+
+
+def empty_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs between cities that vehicles made without freight."""
+    return trip_order.empty_runs(_trips(_t(spark, tables_dir)))
+
+
 def vehicle_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each month every vehicle was under way, and double-booked."""
     t = _t(spark, tables_dir)
