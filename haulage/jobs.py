@@ -399,10 +399,10 @@ def speeding_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # CSV deliveries ----------------------------------------------------------------
 
-def _ingested_store(spark: SparkSession, t: FleetTables) -> str:
+def _ingested_store(spark: SparkSession, t: FleetTables, root: str | None = None) -> str:
     from haulage.plans import ingest
 
-    store = config.new_run_dir(spark, "csv_drops")
+    store = root or config.new_run_dir(spark, "csv_drops")
     ingest.ingest_batch(spark, t.csv_drops, store)
     return store
 
@@ -416,11 +416,14 @@ def merge_base_tables(t: FleetTables) -> dict[str, DataFrame]:
     }
 
 
-def ingest_csv_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse every delivered CSV line; writes typed rows and the quarantine."""
+def ingest_csv_drops(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Parse every delivered CSV line; writes typed rows and the quarantine.
+
+    With the ``root`` of earlier runs, only files that they did not finish are parsed.
+    """
     from haulage.plans import ingest
 
-    return ingest.committed_lines(spark, _ingested_store(spark, _t(spark, tables_dir)))
+    return ingest.committed_lines(spark, _ingested_store(spark, _t(spark, tables_dir), root))
 
 
 def rejected_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -430,12 +433,15 @@ def rejected_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.quarantine(spark, _ingested_store(spark, _t(spark, tables_dir)))
 
 
-def apply_csv_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge accepted CSV lines into the fleet tables as whole-row upserts."""
+def apply_csv_drops(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Merge accepted CSV lines into the fleet tables as whole-row upserts.
+
+    ``root`` is as for ``ingest_csv_drops``; the merged tables are kept there too.
+    """
     from haulage.plans import ingest
 
     t = _t(spark, tables_dir)
-    store = _ingested_store(spark, t)
+    store = _ingested_store(spark, t, root)
     return ingest.apply_batches(spark, store, merge_base_tables(t))
 
 
@@ -467,11 +473,14 @@ def _load_tables(t: FleetTables) -> dict[str, DataFrame]:
     }
 
 
-def load_fleet_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Checked full-refresh load of the four tables, published together or not at all."""
+def load_fleet_snapshot(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Checked full-refresh load of the four tables, published together or not at all.
+
+    If the load is rejected, the snapshot that ``root`` had before stays readable.
+    """
     from haulage.plans import load
 
-    root = config.new_run_dir(spark, "fleet_snapshot")
+    root = root or config.new_run_dir(spark, "fleet_snapshot")
     return load.load_fleet_snapshot(spark, _load_tables(_t(spark, tables_dir)), root)
 
 
