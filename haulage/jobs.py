@@ -484,26 +484,46 @@ def load_fleet_snapshot(spark: SparkSession, tables_dir: str, root: str | None =
     return load.load_fleet_snapshot(spark, _load_tables(_t(spark, tables_dir)), root)
 
 
-def build_warehouse_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replace the warehouse tables and publish the three views."""
+def build_warehouse_tier(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the warehouse tables and publish the three views.
+
+    They are kept under ``root``, from where a later session can open them.
+    """
     from haulage.plans import tiers
 
     t = _t(spark, tables_dir)
     tables = {"vehicles": t.vehicles, "drivers": t.drivers, "trips": _trips(t)}
-    return tiers.build_warehouse_tier(spark, tables, config.new_run_dir(spark, "warehouse"))
+    return tiers.build_warehouse_tier(spark, tables, root or config.new_run_dir(spark, "warehouse"))
 
 
-def build_document_tier(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
-    """Rebuild the status, alert and dashboard collections."""
+def build_document_tier(spark: SparkSession, tables_dir: str, as_of=AS_OF, root: str | None = None) -> DataFrame:
+    """Rebuild the status, alert and dashboard collections under ``root``."""
     from haulage.plans import tiers
 
     t = _t(spark, tables_dir)
     return tiers.build_document_tier(
         spark, t.vehicles, t.drivers, _trips(t), _events(t),
-        t.telemetry, config.new_run_dir(spark, "documents"), as_of,
+        t.telemetry, root or config.new_run_dir(spark, "documents"), as_of,
     )
 
 
+def reconcile_tiers(spark: SparkSession, tables_dir: str, as_of=AS_OF, root: str | None = None) -> DataFrame:
+    """Read the warehouse and document tiers back in a new session and check them
+    against the fleet tables. A tier that ``root`` does not have yet is built there first."""
+    from haulage.plans import reconcile, tiers
+    from haulage.sources import versions
+
+    root = root or config.new_run_dir(spark, "tiers")
+    if versions.current(spark, f"{root}/tables") is None:
+        build_warehouse_tier(spark, tables_dir, root)
+    if not any(versions.current(spark, f"{root}/{name}") for name in tiers.COLLECTION_SCHEMAS):
+        build_document_tier(spark, tables_dir, as_of, root)
+    t = _t(spark, tables_dir)
+    alerts = snapshots.open_events(_events(t))
+    expected = reconcile.expected_measures(t.vehicles, t.drivers, _trips(t), alerts, _metrics(t, as_of))
+    return reconcile.reconcile(spark, expected, reconcile.stored_measures(spark, root))
+
+
 def refresh_changed_documents(spark: SparkSession, tables_dir: str, as_of=AS_OF, root: str | None = None) -> DataFrame:
     """Bring the stored status documents up to date after CSV deliveries, and list the changes.
 

@@ -18,6 +18,14 @@ WAREHOUSE_TABLES = ("vehicles", "drivers", "trips")
 BUCKETING = {"vehicles": "id", "trips": "vehicle_id"}
 
 
+# View name -> the tables it reads and the report that it shows.
+WAREHOUSE_VIEWS = {
+    "monthly_summary": (("trips",), warehouse.monthly_summary),
+    "vehicle_analysis": (("vehicles", "trips"), warehouse.vehicle_analysis),
+    "driver_performance": (("drivers", "trips"), warehouse.driver_performance),
+}
+
+
 def build_warehouse_tier(
     spark: SparkSession,
     tables: dict[str, DataFrame],
@@ -31,7 +39,8 @@ def build_warehouse_tier(
     loaded. Each table is dropped and recreated over a new folder under
     ``root`` (trips and vehicles bucketed on the vehicle id); then ``monthly_summary``, ``vehicle_analysis`` and
     ``driver_performance`` are published as views over the loaded tables.
-    Returns table_name and rows written.
+    ``root`` lists them, so that :func:`open_warehouse_tier` finds tables and
+    views again in any later session. Returns table_name and rows written.
     """
     catalog.ensure_namespace(spark, namespace, f"{root}/{namespace}.db")
     version = versions.new_version(f"{root}/tables")
@@ -41,23 +50,40 @@ def build_warehouse_tier(
             tables[name], namespace, name, f"{version}/{name}", BUCKETING.get(name), buckets
         )
         written.append((name, rows))
-
-    def table(name: str) -> DataFrame:
-        return spark.table(f"`{namespace}`.`{name}`")
-
-    catalog.publish_views(
-        spark,
-        {
-            "monthly_summary": lambda: warehouse.monthly_summary(table("trips")),
-            "vehicle_analysis": lambda: warehouse.vehicle_analysis(table("vehicles"), table("trips")),
-            "driver_performance": lambda: warehouse.driver_performance(
-                table("drivers"), table("trips")
-            ),
-        },
-    )
+    stored = {name: spark.table(f"`{namespace}`.`{name}`") for name in WAREHOUSE_TABLES}
+    _publish_views(spark, stored, list(WAREHOUSE_VIEWS))
+    spark.createDataFrame([(name,) for name in WAREHOUSE_VIEWS], "view string").write.json(f"{version}/views")
+    versions.publish(spark, f"{root}/tables", version)
     return spark.createDataFrame(written, "table_name string, rows bigint")
 
 
+def _publish_views(spark: SparkSession, tables: dict[str, DataFrame], names: list[str]) -> None:
+    def view(name: str):
+        reads, report = WAREHOUSE_VIEWS[name]
+        return lambda: report(*[tables[t] for t in reads])
+
+    catalog.publish_views(spark, {name: view(name) for name in names if set(WAREHOUSE_VIEWS[name][0]) <= set(tables)})
+
+
+def open_warehouse_tier(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Publish the views kept under ``root`` in this session, and return the tables.
+
+    Needs no catalog entry of the session that built them. A table whose folder
+    is gone is left out, and so are the views that read it.
+    """
+    version = versions.current(spark, f"{root}/tables")
+    if version is None:
+        return {}
+    tables = {
+        name: spark.read.schema(schemas.TABLES[name]).parquet(f"{version}/{name}")
+        for name in WAREHOUSE_TABLES
+        if versions.exists(spark, f"{version}/{name}")
+    }
+    if versions.exists(spark, f"{version}/views"):
+        _publish_views(spark, tables, [r.view for r in spark.read.schema("view string").json(f"{version}/views").collect()])
+    return tables
+
+
 def build_document_tier(
     spark: SparkSession,
     vehicles: DataFrame,
@@ -137,5 +163,7 @@ def refresh_changed_documents(
     return found.select(key, "change", "changed_fields")
 
 
-__all__ = ["build_document_tier", "build_warehouse_tier", "collection", "refresh_changed_documents"]
+__all__ = [
+    "build_document_tier", "build_warehouse_tier", "collection", "open_warehouse_tier", "refresh_changed_documents"
+]
 

@@ -9,7 +9,7 @@ concerned, and leaves all other files alone. Times keep their microseconds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,6 +76,11 @@ def read_collection(spark: SparkSession, root: str, schema: T.StructType) -> Dat
     )
 
 
+def find_document(spark: SparkSession, root: str, schema: T.StructType, key: str, value: str) -> Row | None:
+    """The document of the collection at ``root`` whose ``key`` is ``value``, or None."""
+    return read_collection(spark, root, schema).where(F.col(key) == F.lit(value)).first()
+
+
 def upsert_documents(current: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """Replace whole documents by key and keep the others."""
     return current.join(updates.select(key), key, "left_anti").unionByName(updates)
