@@ -116,10 +116,10 @@ def judge_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.5)
                 yield pa.RecordBatch.from_arrays([run.column("bad"), pa.array(found, pa.binary())], names=["bad", "features"])
 
     # The sample's size has a fixed bound, so it can be broadcast and its features gathered.
-    rows = (
-        docs.join(F.broadcast(sample), "doc_id").select("bad", "text").mapInArrow(features, "bad boolean, features binary")
-        .toArrow()
-    )
+    rows = saved(
+        docs.join(F.broadcast(sample), "doc_id").select("bad", "text").mapInArrow(features, "bad boolean, features binary"),
+        "training-features",
+    ).toArrow()
     weights = fit(
         [np.frombuffer(f, np.int32) for f in rows.column("features").to_pylist()],
         np.array(rows.column("bad").to_pylist(), bool),
