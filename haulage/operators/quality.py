@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from haulage.operators import feeds
+
 # Declared column rules per table: not-null columns and maximum text lengths.
 NOT_NULL = {
     "vehicles": ["plate"],
@@ -71,7 +73,7 @@ def _row_rules(name: str, df: DataFrame) -> DataFrame | None:
 
 def _repeated(name: str, df: DataFrame, rule: str, column: str) -> DataFrame:
     return (
-        df.where(F.col(column).isNotNull())
+        feeds.spread(df.where(F.col(column).isNotNull()).select(column), column)
         .groupBy(F.col(column).alias("_value"))
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .where(F.col("occurrences") > 1)

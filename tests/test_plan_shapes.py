@@ -5,6 +5,7 @@ import os
 import pytest
 
 from haulage import jobs
+from haulage.operators import quality
 
 LAZY_REPORTS = [
     "monthly_summary", "monthly_summary_approx", "vehicle_analysis", "driver_performance",
@@ -72,3 +73,13 @@ def test_status_share_reads_only_vehicles(spark, static_plans):
 ])
 def test_time_filters_reach_the_trip_scan(spark, static_plans, name, column):
     assert f"PushedFilters: [IsNotNull({column}), GreaterThan" in _plan(spark, name)
+
+
+def test_repeated_keys_are_counted_in_all_partitions(spark):
+    # Ids compress to next to nothing, so adaptive execution would count them all in one task.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ids = spark.range(50_000).union(spark.range(7))
+    found = quality.check_constraints({"trips": ids.selectExpr("id", "'A' as origin", "'B' as destination")})
+    assert {(r.record_key, r.occurrences) for r in found.collect()} == {(str(i), 2) for i in range(7)}
+    tasks = quality.check_constraints({"telemetry": ids}).rdd.getNumPartitions()
+    assert tasks == partitions > 1
