@@ -9,10 +9,12 @@ batch (``snapshots.arrival_bounds``). Each trip id counts once, with its
 first on-time version; the ids already counted are kept as an append-only
 log partitioned by a hash bucket of the id, so a batch reads only the buckets
 its own ids fall in, and the per-day totals as a small table, both published
-per batch. The late rows a batch leaves out are kept too, as a quarantine
+per batch. A batch's ids are broadcast to the log, of which only the ids that
+are counted again are shuffled. The late rows a batch leaves out are kept too, as a quarantine
 table, so that nothing is dropped silently. Every ``compact_every`` batches
-the id log is rewritten as one compacted copy per bucket, named by that
-batch's commit marker, so lookups list a bounded number of files.
+these become one compacted copy of the id log, and such copies are merged in turn
+(see ``common.due_for_compaction``). The commit marker names the copies, so
+lookups list few files.
 """
 
 from __future__ import annotations
@@ -41,14 +43,10 @@ def stream_daily_activity(
         if name is None:
             return
         prev = common.latest(spark, root)
-        compacted = (prev.get("compacted") if prev else "") or ""
-        upto = compacted[len("c-"):]
-        logged = ([compacted] if compacted else []) + [
-            n for n in common.committed_names(spark, root) if n.startswith("b-") and n > upto
-        ]
+        logged = common.log_folders(spark, root, prev)
         seen = prev.get("max_departed") if prev else None
 
-        rows = batch.dropDuplicates(["id", "received_at"])
+        rows = batch.select("id", "received_at", "departed_at", "distance_km").dropDuplicates(["id", "received_at"]).persist()
         bounded = snapshots.arrival_bounds(rows, lateness)
         if seen:
             carried = F.lit(seen).cast(T.TimestampNTZType()) - F.expr(f"INTERVAL {lateness}")
@@ -64,15 +62,19 @@ def stream_daily_activity(
             F.min_by(F.struct("departed_at", "distance_km"), F.col("received_at")).alias("f")
         ).select("id", "f.departed_at", "f.distance_km")
         first = first.withColumn("_ib", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
+        first = first.persist()
         if logged:
             wanted = [r[0] for r in first.select("_ib").distinct().collect()]
-            counted = spark.read.schema(COUNTED_SCHEMA).parquet(f"{root}/counted_ids").where(
-                F.col("batch").isin(logged) & F.col("_ib").isin(wanted)
+            counted = common.read_log(spark, f"{root}/counted_ids", COUNTED_SCHEMA, logged).where(
+                F.col("_ib").isin(wanted)
             )
-            first = first.join(counted.select("id", "_ib"), ["id", "_ib"], "left_anti")
+            again = counted.select("id").join(F.broadcast(first.select("id")), "id", "left_semi")
+            fresh = first.join(again, "id", "left_anti")
+        else:
+            fresh = first
 
         late.write.parquet(f"{root}/late_rows/batch={name}")
-        first.write.partitionBy("_ib").parquet(f"{root}/counted_ids/batch={name}")
+        fresh.write.partitionBy("_ib").parquet(f"{root}/counted_ids/batch={name}")
         new_rows = spark.read.schema(COUNTED_SCHEMA.replace(", batch string", "")).parquet(
             f"{root}/counted_ids/batch={name}"
         )
@@ -89,17 +91,18 @@ def stream_daily_activity(
         days.write.parquet(days_folder)
 
         batch_max = rows.agg(F.max("departed_at").alias("m")).first()["m"]
+        rows.unpersist()
+        first.unpersist()
         candidates = [v for v in (seen, batch_max.isoformat(sep=" ") if batch_max else None) if v]
         new_seen = max(candidates) if candidates else ""
-        fields = {"days": days_folder, "max_departed": new_seen, "compacted": compacted}
-        if len(logged) + 1 - (1 if compacted else 0) >= compact_every:
-            label = f"c-{name}"
-            spark.read.schema(COUNTED_SCHEMA).parquet(f"{root}/counted_ids").where(
-                F.col("batch").isin(logged + [name])
-            ).drop("batch").repartition("_ib").write.partitionBy("_ib").parquet(
-                f"{root}/counted_ids/batch={label}"
-            )
-            fields["compacted"] = label
+        fields = {"days": days_folder, "max_departed": new_seen, "compacted": (prev or {}).get("compacted") or ""}
+        folders = [*logged, name]
+        due, level = common.due_for_compaction(folders, compact_every)
+        if due:
+            label = f"c{level}-{name}"
+            common.read_log(spark, f"{root}/counted_ids", COUNTED_SCHEMA, due).drop("batch").repartition("_ib") \
+                .write.partitionBy("_ib").parquet(f"{root}/counted_ids/batch={label}")
+            fields["compacted"] = " ".join([*(f for f in folders if f not in due), label])
         common.write_marker(spark, root, name, fields)
 
     writer = trips.writeStream.foreachBatch(process)

@@ -8,7 +8,7 @@ from pathlib import Path
 
 from haulage import config, schemas
 from haulage.operators import feeds, snapshots
-from haulage.streaming import daily_activity, latest_telemetry, open_alerts, vehicle_status
+from haulage.streaming import common, daily_activity, latest_telemetry, open_alerts, vehicle_status
 from haulage.streaming.common import read_stream
 from tests.compare import norm_rows
 
@@ -93,6 +93,32 @@ def test_daily_counter_drops_late_rows_and_counts_each_trip_once(spark):
     assert got == batch
 
 
+def test_compaction_copies_each_counted_id_once(spark):
+    day = lambda n: _rows(schemas.TRIPS, [dict(id=n, departed_at=ts(f"2024-01-0{n} 00:00:00"),
+                                               received_at=ts(f"2024-01-0{n} 01:00:00"))], {"distance_km": 10})
+    sink = _drive(spark, schemas.TRIPS, [day(n) for n in range(1, 5)],
+                  lambda s, sink, cp: daily_activity.stream_daily_activity(s, sink, cp, compact_every=2))
+    copied = spark.read.parquet(f"{sink}/counted_ids").where("batch like 'c%'")
+    assert sorted(r.id for r in copied.collect()) == [1, 2, 3, 4]
+    assert sum(r.trips for r in daily_activity.current_days(spark, sink).collect()) == 4
+
+
+def test_full_levels_of_copies_are_merged_and_a_row_is_rewritten_once_per_level():
+    folders, rewritten = [], {}
+    for n in range(1000):
+        folders.append(f"b-{n:04d}")
+        rewritten[folders[-1]] = [folders[-1]]
+        due, level = common.due_for_compaction(folders, 3)
+        if due:
+            copy = f"c{level}-b-{n:04d}"
+            rewritten[copy] = [b for f in due for b in rewritten[f]]
+            folders = [f for f in folders if f not in due] + [copy]
+        assert sum(len(rewritten[f]) for f in folders) == n + 1
+        assert len(folders) <= 2 + 3 * common.COPIES
+    copies = [b for f, held in rewritten.items() if f.startswith("c") for b in held]
+    assert max(copies.count(b) for b in set(copies)) == 3
+
+
 def test_status_documents_follow_corrections_and_keep_idle_vehicles(spark):
     vehicles = spark.createDataFrame(_rows(schemas.VEHICLES, [
         dict(id=1, plate="A", status="Em viagem"), dict(id=2, plate="B", status="Em viagem"),
