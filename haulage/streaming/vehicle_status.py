@@ -13,21 +13,26 @@ State, published per micro-batch under the sink folder:
 Each batch merges its trips into the picks with ``max`` of the pick structs,
 which is O(batch) however many trips a vehicle already has: a later version
 of a trip replaces the earlier one, and a late trip with an older departure
-never changes the location. Only a re-send that moves a trip to another
+never changes the location. Only a re-send that moves a picked trip to another
 vehicle or departure time can invalidate a pick; for those rare trips the
-vehicles involved are rebuilt from the logs, reading just the buckets their
-ids and vehicles hash to. Then only the vehicles whose picks changed get new
-documents, and the documents are upserted by vehicle id.
-
-Every ``compact_every`` batches the two logs are rewritten as one compacted
-copy (one folder per bucket) that the batch's commit marker names; later
-batches read that copy plus the batches after it, so the number of files a
-lookup lists stays bounded. Older folders are left in place, unread.
+vehicles that had picked them are rebuilt from the logs, reading just the
+buckets their ids and vehicles hash to. Then only the vehicles with trips in the
+batch get new documents, and the documents are upserted by vehicle id.
+
+The ids and vehicles of one batch are broadcast, so the logs, picks and
+documents are scanned where they lie and only what matches is shuffled.
+
+Every ``compact_every`` batches these are rewritten as one compacted copy of the
+two logs (one folder per bucket), and such copies are merged in turn (see
+``common.due_for_compaction``). The batch's commit marker names the copies; later
+batches read them plus the batches after them, so a lookup lists few files.
+Older folders are left in place, unread.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +40,6 @@ from pyspark.sql import types as T
 
 from haulage import schemas
 from haulage.operators import feeds, snapshots
-from haulage.sources import documents
 from haulage.streaming import common
 
 BUCKETS = 16
@@ -68,12 +72,17 @@ def seed(spark: SparkSession, root: str, vehicles: DataFrame, drivers: DataFrame
                         {"docs": f"{root}/docs/a-seed", "picks": f"{root}/picks/a-seed"})
 
 
+def _newest_readings(telemetry: DataFrame, root: str, as_of: _dt.datetime) -> DataFrame:
+    """Each vehicle's newest reading, written once for all batches of a run."""
+    folder = f"{root}/readings/{uuid.uuid4().hex}"
+    snapshots.latest_telemetry(telemetry, as_of).withColumnRenamed("reading_id", "id").write.parquet(folder)
+    return telemetry.sparkSession.read.parquet(folder)
+
+
 def _read_log(spark: SparkSession, path: str, schema: str, batches: list[str],
               bucket_col: str, buckets: list[int]) -> DataFrame:
     """Rows of committed batches in the given buckets only (partition pruning)."""
-    return spark.read.schema(schema).parquet(path).where(
-        F.col("batch").isin(batches) & F.col(bucket_col).isin(buckets)
-    )
+    return common.read_log(spark, path, schema, batches).where(F.col(bucket_col).isin(buckets))
 
 
 def stream_vehicle_status(
@@ -90,6 +99,8 @@ def stream_vehicle_status(
 ):
     """Run the stream of trip rows into the status document table under ``root``."""
     spark = trips.sparkSession
+    if telemetry is not None:
+        telemetry = _newest_readings(telemetry, root, as_of)
     seed(spark, root, vehicles, drivers, telemetry, as_of)
     trip_cols = [f.name for f in schemas.TRIPS.fields]
 
@@ -99,11 +110,7 @@ def stream_vehicle_status(
         if name is None:
             return
         prev = common.latest(spark, root)
-        compacted = prev.get("compacted") or ""
-        upto = compacted[len("c-"):]
-        logged = ([compacted] if compacted else []) + [
-            n for n in common.committed_names(spark, root) if n.startswith("b-") and n > upto
-        ]
+        logged = common.log_folders(spark, root, prev)
 
         rows = batch.dropDuplicates(["id", "received_at"]).select(
             *trip_cols, _bucket("id", buckets).alias("_ib"), _bucket("vehicle_id", buckets).alias("_vb")
@@ -121,71 +128,82 @@ def stream_vehicle_status(
         versions = _read_log(
             spark, f"{root}/trip_log", TRIP_LOG_SCHEMA, batches, "_ib", id_buckets
         ).join(
-            fresh.select("id").distinct(), "id", "left_semi"
+            F.broadcast(fresh.select("id").distinct()), "id", "left_semi"
         )
         value = F.struct(*[c for c in trip_cols if c != "id"])
+        place = F.struct("received_at", "vehicle_id", "departed_at")
         per_id = versions.groupBy("id").agg(
             F.max_by(value, "received_at").alias("cur"),
-            F.max_by(F.when(F.col("batch") != name, value), F.when(F.col("batch") != name,
+            F.max_by(F.when(F.col("batch") != name, place), F.when(F.col("batch") != name,
                      F.col("received_at"))).alias("old"),
         )
         changed = per_id.where(
             F.col("old").isNull() | (F.col("cur.received_at") > F.col("old.received_at"))
-        )
-        moved_cond = F.col("old").isNotNull() & ~(
-            F.col("cur.vehicle_id").eqNullSafe(F.col("old.vehicle_id"))
-            & F.col("cur.departed_at").eqNullSafe(F.col("old.departed_at"))
-        )
-        current = changed.select("id", "cur.*", moved_cond.alias("_moved"))
-        moved = changed.where(moved_cond).select(
-            F.explode(F.array("cur.vehicle_id", "old.vehicle_id")).alias("vehicle_id")
-        ).where(F.col("vehicle_id").isNotNull()).distinct()
+        ).persist()
+        left = changed.where(
+            F.col("old.vehicle_id").isNotNull() & ~(
+                F.col("cur.vehicle_id").eqNullSafe(F.col("old.vehicle_id"))
+                & F.col("cur.departed_at").eqNullSafe(F.col("old.departed_at"))
+            )
+        ).select("id", F.col("old.vehicle_id").alias("vehicle_id"))
 
         old_picks = spark.read.parquet(prev["picks"])
-        steady = snapshots.pick_candidates(current.where(~F.col("_moved")).drop("_moved"))
+        # Other trips that moved were no vehicle's pick, so without them the picks stay.
+        lost = old_picks.join(F.broadcast(left), "vehicle_id").where(
+            (F.col("by_departure.id") == F.col("id")) | (F.col("by_id.id") == F.col("id"))
+        )
+        lost_ids = [r[0] for r in lost.select("vehicle_id").distinct().collect()]
+
+        steady = snapshots.pick_candidates(changed.select("id", "cur.*"))
         touched = steady.select("vehicle_id").distinct()
         merged = snapshots.merge_picks(
-            steady.unionByName(old_picks.join(touched, "vehicle_id", "left_semi"))
+            steady.unionByName(old_picks.join(F.broadcast(touched), "vehicle_id", "left_semi"))
         )
-
-        moved_ids = [r[0] for r in moved.collect()]
-        if moved_ids:
-            rebuilt = _rebuild(spark, root, batches, moved_ids, buckets, trip_cols)
-            merged = merged.join(rebuilt.select("vehicle_id"), "vehicle_id", "left_anti") \
-                .unionByName(rebuilt)
+        if lost_ids:
+            rebuilt = _rebuild(spark, root, batches, lost_ids, buckets, trip_cols).persist()
+            merged = merged.join(
+                F.broadcast(spark.createDataFrame([(v,) for v in lost_ids], "vehicle_id bigint")),
+                "vehicle_id", "left_anti",
+            ).unionByName(rebuilt)
             touched = touched.unionByName(
-                spark.createDataFrame([(v,) for v in moved_ids], "vehicle_id bigint")
+                spark.createDataFrame([(v,) for v in lost_ids], "vehicle_id bigint")
             ).distinct()
+        touched = touched.persist()
 
-        picks = old_picks.join(touched, "vehicle_id", "left_anti").unionByName(merged)
+        picks = old_picks.join(F.broadcast(touched), "vehicle_id", "left_anti").unionByName(merged)
         picks_folder = f"{root}/picks/{name}"
         picks.write.parquet(picks_folder)
         picks = spark.read.parquet(picks_folder)
 
-        affected = vehicles.join(touched.withColumnRenamed("vehicle_id", "id"), "id", "left_semi")
+        affected = vehicles.join(F.broadcast(touched.withColumnRenamed("vehicle_id", "id")), "id", "left_semi")
+        readings = telemetry
+        if telemetry is not None:
+            readings = telemetry.join(F.broadcast(touched), "vehicle_id", "left_semi")
         updated = snapshots.status_from_picks(
-            affected, picks.join(touched, "vehicle_id", "left_semi"), drivers, as_of, telemetry
+            affected, picks.join(F.broadcast(touched), "vehicle_id", "left_semi"), drivers, as_of, readings
         ).withColumn("updated_at", _processing_time())
         before = spark.read.schema(schemas.VEHICLE_STATUS_DOC).parquet(prev["docs"])
         docs_folder = f"{root}/docs/{name}"
-        documents.upsert_documents(before, updated, "vehicle_id").write.parquet(docs_folder)
-        fields = {"docs": docs_folder, "picks": picks_folder, "compacted": compacted}
-        if len(batches) - (1 if compacted else 0) >= compact_every:
-            fields["compacted"] = _compact(spark, root, batches, name)
+        before.join(F.broadcast(affected.select(F.col("id").alias("vehicle_id"))), "vehicle_id", "left_anti") \
+            .unionByName(updated).write.parquet(docs_folder)
+        for kept in [changed, touched] + ([rebuilt] if lost_ids else []):
+            kept.unpersist()
+        fields = {"docs": docs_folder, "picks": picks_folder, "compacted": prev.get("compacted") or ""}
+        due, level = common.due_for_compaction(batches, compact_every)
+        if due:
+            copies = [b for b in batches if b not in due]
+            fields["compacted"] = " ".join([*copies, _compact(spark, root, due, f"c{level}-{name}")])
         common.write_marker(spark, root, name, fields)
 
     writer = trips.writeStream.foreachBatch(process)
     return common.run(writer, checkpoint, until_done)
 
 
-def _compact(spark: SparkSession, root: str, batches: list[str], name: str) -> str:
+def _compact(spark: SparkSession, root: str, batches: list[str], label: str) -> str:
     """Rewrite the logs of ``batches`` as one copy, one folder per bucket."""
-    label = f"c-{name}"
     for log, schema, bucket in (("trip_log", TRIP_LOG_SCHEMA, "_ib"),
                                 ("vehicle_trips", VEHICLE_TRIPS_SCHEMA, "_vb")):
-        rows = spark.read.schema(schema).parquet(f"{root}/{log}").where(
-            F.col("batch").isin(batches)
-        ).drop("batch")
+        rows = common.read_log(spark, f"{root}/{log}", schema, batches).drop("batch")
         rows.repartition(bucket).write.partitionBy(bucket).parquet(f"{root}/{log}/batch={label}")
     return label
 
@@ -201,15 +219,15 @@ def _rebuild(spark: SparkSession, root: str, batches: list[str], vehicle_ids: li
     ids = _read_log(
         spark, f"{root}/vehicle_trips", VEHICLE_TRIPS_SCHEMA, batches, "_vb", v_buckets
     ).join(
-        wanted, "vehicle_id", "left_semi"
+        F.broadcast(wanted), "vehicle_id", "left_semi"
     ).select("id").distinct()
     i_buckets = [r[0] for r in ids.select(_bucket("id", buckets)).distinct().collect()]
     versions = _read_log(
         spark, f"{root}/trip_log", TRIP_LOG_SCHEMA, batches, "_ib", i_buckets
     ).join(
-        ids, "id", "left_semi"
+        F.broadcast(ids), "id", "left_semi"
     ).select(*trip_cols)
-    current = feeds.current_trips(versions).join(wanted, "vehicle_id", "left_semi")
+    current = feeds.current_trips(versions).join(F.broadcast(wanted), "vehicle_id", "left_semi")
     return snapshots.trip_picks(current)
 
 

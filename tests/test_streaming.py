@@ -119,6 +119,27 @@ def test_full_levels_of_copies_are_merged_and_a_row_is_rewritten_once_per_level(
     assert max(copies.count(b) for b in set(copies)) == 3
 
 
+def test_status_documents_keep_picks_when_another_trip_moves_away(spark):
+    vehicles = spark.createDataFrame(_rows(schemas.VEHICLES, [
+        dict(id=v, plate=str(v), status="Em viagem") for v in (1, 2)], {}), schemas.VEHICLES)
+    drivers = spark.createDataFrame([], schemas.DRIVERS)
+    telemetry = spark.createDataFrame(_rows(schemas.TELEMETRY, [
+        dict(id=n, vehicle_id=1, measured_at=ts(f"2024-01-0{n} 00:00:00"), fuel_level=n) for n in (1, 2)], {}), schemas.TELEMETRY)
+    trip = lambda id, vehicle, day, to, got: dict(
+        id=id, vehicle_id=vehicle, departed_at=ts(f"2024-01-{day:02d} 00:00:00"), destination=to, received_at=ts(f"2024-01-{got} 00:00:00"))
+    drops = [_rows(schemas.TRIPS, rows, {}) for rows in (
+        [trip(1, 1, 10, "X", 20), trip(2, 1, 12, "Y", 20), trip(3, 1, 11, "Z", 20)],
+        [trip(1, 2, 10, "X", 21)],
+        [trip(2, 1, 9, "Y", 22), trip(3, None, 11, "Z", 22)],
+    )]
+    sink = _drive(spark, schemas.TRIPS, drops, lambda s, sink, cp: vehicle_status.stream_vehicle_status(
+        s, vehicles, drivers, telemetry, AS_OF, sink, cp, compact_every=2))
+    got = vehicle_status.current_documents(spark, sink).drop("updated_at")
+    everything = spark.createDataFrame([r for d in drops for r in d], schemas.TRIPS)
+    batch = snapshots.vehicle_status(vehicles, feeds.current_trips(everything), drivers, AS_OF, telemetry)
+    assert norm_rows(got.collect()) == norm_rows(batch.drop("updated_at").collect())
+
+
 def test_status_documents_follow_corrections_and_keep_idle_vehicles(spark):
     vehicles = spark.createDataFrame(_rows(schemas.VEHICLES, [
         dict(id=1, plate="A", status="Em viagem"), dict(id=2, plate="B", status="Em viagem"),
