@@ -51,6 +51,8 @@ def stream_daily_activity(
         if seen:
             carried = F.lit(seen).cast(T.TimestampNTZType()) - F.expr(f"INTERVAL {lateness}")
             bounded = bounded.withColumn("bound", F.greatest("bound", carried))
+        # Both the counted and the late rows come from these.
+        bounded = bounded.persist()
         on_time = bounded.where(
             F.col("departed_at").isNotNull()
             & (F.col("bound").isNull() | (F.col("departed_at") >= F.col("bound")))
@@ -92,6 +94,7 @@ def stream_daily_activity(
 
         batch_max = rows.agg(F.max("departed_at").alias("m")).first()["m"]
         rows.unpersist()
+        bounded.unpersist()
         first.unpersist()
         candidates = [v for v in (seen, batch_max.isoformat(sep=" ") if batch_max else None) if v]
         new_seen = max(candidates) if candidates else ""
