@@ -8,8 +8,8 @@ runs are worked out anew and written; the sink keeps the newest runs of every
 day, and episodes across midnight are joined when it is read. So a batch reads
 and writes the days that it touches and nothing else.
 
-Both states grow with the readings, as a reading may arrive at any time. On a
-cluster, use the RocksDB state store, which keeps them on disk.
+Both states grow with the readings, as a reading may arrive at any time. They are
+kept in RocksDB, so on disk, and a batch writes only what it changes.
 """
 
 from __future__ import annotations
@@ -62,13 +62,20 @@ def stream_speeding_episodes(
         name = common.new_batch(days, root, batch_id)
         if name is None:
             return
-        valid = days.select("vehicle_id", "day", F.explode("readings").alias("r")).groupBy("vehicle_id", "day", "r.id").agg(
-            F.min(F.struct("r.received_at", "r.measured_at", "r.speed_kmh")).alias("v")
-        ).select("vehicle_id", "id", "v.measured_at", "v.speed_kmh")
-        # A day without runs has a row too, which replaces the runs it had before.
-        runs = days.select("vehicle_id", "day").join(speeding.day_runs(valid, limit_kmh, max_gap), ["vehicle_id", "day"], "left")
-        folder = f"{root}/runs/{name}"
-        runs.withColumn("batch", F.lit(name)).write.parquet(folder)
+        # Used twice below; without the copy the state would be updated twice.
+        days = days.persist()
+        try:
+            # A day without fast readings has no runs.
+            fast = days.where(F.exists("readings", lambda r: r.speed_kmh > limit_kmh))
+            valid = fast.select("vehicle_id", "day", F.explode("readings").alias("r")).groupBy("vehicle_id", "day", "r.id").agg(
+                F.min(F.struct("r.received_at", "r.measured_at", "r.speed_kmh")).alias("v")
+            ).select("vehicle_id", "id", "v.measured_at", "v.speed_kmh")
+            # Each day has a row without a run too, which replaces the runs it had before.
+            runs = speeding.day_runs(valid, limit_kmh, max_gap).unionByName(days.select("vehicle_id", "day"), allowMissingColumns=True)
+            folder = f"{root}/runs/{name}"
+            runs.withColumn("batch", F.lit(name)).write.parquet(folder)
+        finally:
+            days.unpersist()
         common.write_marker(days.sparkSession, root, name, {"runs": folder})
 
     spark.createDataFrame([], CHANGES).write.mode("append").parquet(handed_on)

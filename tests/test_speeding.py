@@ -96,3 +96,13 @@ def test_late_readings_extend_join_and_split_episodes(spark):
 def test_any_arrival_order_with_restarts_gives_the_same_episodes(spark, feed):
     drops = [feed[i::3] for i in range(3)]
     streamed(spark, drops, lambda n, found: found == walked([r for d in drops[: n + 1] for r in d]) or pytest.fail(f"differs after drop {n}"))
+
+
+def test_a_batch_updates_its_state_once(spark, feed):
+    root = config.new_run_dir(spark, "test-stream")
+    spark.createDataFrame(feed, schemas.TELEMETRY).coalesce(1).write.parquet(f"{root}/landing")
+    stream = read_stream(spark, f"{root}/landing", schemas.TELEMETRY)
+    readings, days = speeding_episodes.stream_speeding_episodes(stream, f"{root}/sink", f"{root}/checkpoint")
+    assert readings.lastProgress.stateOperators[0].numRowsTotal == len({r[0] for r in feed})
+    touched = {(r[COLUMNS.index("vehicle_id")], r[COLUMNS.index("measured_at")].date()) for r in feed}
+    assert days.lastProgress.stateOperators[0].numRowsTotal == len(touched)
