@@ -143,6 +143,8 @@ def parse_lines(drops: DataFrame) -> DataFrame:
     lines = drops.join(headers, F.col("file_path") == F.col("_hfile"), "inner").where(
         F.col("line_no") > F.col("_header_no")
     )
+    # Parsing takes far longer than reading, and few tasks read a small compressed table.
+    lines = lines.repartition(max(2, drops.sparkSession.sparkContext.defaultParallelism), "file_path", "line_no")
     table = F.try_element_at(table_of, file_name)
     clean = _strip_line(F.col("line"))
     parsed = lines.select(

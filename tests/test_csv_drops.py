@@ -11,6 +11,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from haulage import config, jobs, schemas
 from haulage.plans import ingest
@@ -162,3 +163,15 @@ def test_empty_leading_and_trailing_fields(spark):
     typed = {r.id: (r.name, r.salary) for r in csv_drops.typed_rows(
         csv_drops.parse_lines(spark.createDataFrame(rows, schemas.CSV_DROPS)), "drivers").collect()}
     assert typed == {7: (None, None), 8: ("Silva, Bia", None)}
+
+
+def test_parsing_is_spread_over_tasks(spark):
+    # Made-up lines in a single partition, as a small compressed table is read.
+    path = "landing/2026-03-29/lote-000/motoristas.csv"
+    lines = ["id,nome,salario"] + [f"{i},Driver {i},1000.00" for i in range(1, 200)]
+    rows = [(path, n, line, dt.datetime(2026, 3, 29)) for n, line in enumerate(lines, 1)]
+    drops = spark.createDataFrame(rows, schemas.CSV_DROPS).coalesce(1)
+    from haulage.operators import csv_drops
+
+    parsed = csv_drops.parse_lines(drops).groupBy(F.spark_partition_id()).count().collect()
+    assert len(parsed) > 1 and sum(r["count"] for r in parsed) == 199
