op1_near_vectors: read vectors as arrays and compare every two blocks once

Symptom: Linking near vectors takes far more CPU than its comparisons need, mostly in Python.
Evidence: Each component was turned into a Python object before scaling; each vector was placed three times and sent once per side, so every two blocks of a cell met twice.
Fix: Vectors are scaled as whole arrays, with the same bits as before. Each is placed and sent once for both sides, two blocks meet once, and only vectors near the plane between two pivots are copied to the other cell.
Effect: at 0.6 GB of input CPU 318 -> 235 s, shuffle 0.20 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.18 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 136 -> 103 MB; at 6 GB of input CPU 14688 -> 3607 s, shuffle 14.12 -> 8.05 GB, spill 459.34 -> 120.92 GB, read 2.23 -> 1.83 GB, longest task 251 -> 62 s, peak JVM execution memory of a task 3624 -> 1242 MB; with hot keys, at 0.6 GB of input CPU 273 -> 209 s, shuffle 0.65 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.16 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 71 -> 69 MB.

@@ -29,11 +29,11 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     return null and no links.
 
     Exact metric range join: on unit vectors, a cosine bound is a distance
-    bound r. Every vector belongs to the cell of its nearest pivot. By the
-    triangle inequality, all its partners are at most 2r farther from that
-    pivot than from their own, so vectors this close to a boundary are copied
-    into the neighbouring cell, and each cell is joined by itself. Cells are
-    cut into blocks, so that no task holds more than two blocks of vectors.
+    bound r. Every vector belongs to the cell of its nearest pivot. A partner
+    in another cell lies beyond the plane halfway between the two pivots, so
+    vectors within r of that plane are copied into the other cell, and each
+    cell is joined by itself. Cells are cut into blocks and every two blocks
+    meet once, so that no task holds more than two blocks of vectors.
     """
     spark = vectors.sparkSession
     radius = math.sqrt(2 - 2 * cosine)
@@ -42,15 +42,21 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
         for batch in batches:
             for a in range(0, batch.num_rows, 2000):
                 run = batch.slice(a, 2000)
-                found = []
-                for v in run.column("embedding").to_pylist():
-                    v = np.array(v, np.float64)  # a null component becomes nan
-                    top = np.abs(v).max(initial=0.0)
-                    if 0 < top < np.inf:
-                        v = v / top
-                        found.append((v / math.sqrt(v @ v)).tobytes())
-                    else:
-                        found.append(None)
+                vectors = run.column("embedding")
+                sizes = np.asarray(vectors.value_lengths())
+                begins = np.cumsum(sizes) - sizes
+                # A null component becomes nan.
+                values = vectors.flatten().cast(pa.float64()).to_numpy(zero_copy_only=False)
+                found: list[bytes | None] = [None] * len(run)
+                for size in set(sizes.tolist()) - {0}:
+                    at = np.flatnonzero(sizes == size)
+                    same = values[begins[at, None] + np.arange(size)]
+                    top = np.abs(same).max(axis=1)
+                    usable = (0 < top) & (top < np.inf)
+                    same = same[usable] / top[usable, None]
+                    same /= np.sqrt(np.vecdot(same, same))[:, None]
+                    for i, v in zip(at[usable], same):
+                        found[i] = v.tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [run.column("id"), run.column("label"), pa.array(found, pa.binary())], names=["id", "label", "unit"]
                 )
@@ -64,8 +70,11 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     # The pivots are a fixed number of vectors, whatever the size of the table.
     chosen = unit.orderBy(F.xxhash64("id"), "id").limit(wanted).collect()
     pivots: dict[int, np.ndarray] = {}
+    margins: dict[int, np.ndarray] = {}
     for size in {len(r.unit) for r in chosen}:
         pivots[size] = np.stack([np.frombuffer(r.unit, np.float64) for r in chosen if len(r.unit) == size])
+        # How much closer in cosine a vector within r of the plane can be to its own pivot.
+        margins[size] = radius * np.sqrt(np.maximum(0, 2 - 2 * pivots[size] @ pivots[size].T)) + 1e-6
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,14 +84,16 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
                 at = np.array([i for i, u in enumerate(units) if len(u) == size])
                 own = np.stack([np.frombuffer(units[i], np.float64) for i in at])
                 if size in pivots:
-                    far = np.sqrt(np.maximum(0, 2 - 2 * own @ pivots[size].T))
+                    close = own @ pivots[size].T
+                    nearest = close.argmax(axis=1)
+                    near = close.max(axis=1, keepdims=True) - close <= margins[size][nearest]
                 else:
-                    far = np.zeros((len(own), 1))
-                near = far <= far.min(axis=1, keepdims=True) + 2 * radius + 1e-6
+                    nearest = np.zeros(len(own), np.int64)
+                    near = np.ones((len(own), 1), bool)
                 rows, cells = np.nonzero(near)
                 owner.append(at[rows])
                 cell.append(cells)
-                home.append(cells == far.argmin(axis=1)[rows])
+                home.append(cells == nearest[rows])
             take = pa.array(np.concatenate(owner))
             yield pa.RecordBatch.from_arrays(
                 [c.take(take) for c in batch.columns]
@@ -97,23 +108,33 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     blocks = placed.groupBy(*cells).agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))
     dealt = placed.join(blocks, cells).withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    sides = (
-        dealt.where("home").select(*cells, F.col("own").alias("left"), every.alias("right"), F.lit(True).alias("asks"), "id", "unit")
-        .union(dealt.select(*cells, every.alias("left"), F.col("own").alias("right"), F.lit(False).alias("asks"), "id", "unit"))
+    met = dealt.select(*cells, "own", every.alias("other"), "home", "id", "unit").select(
+        *cells, F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"), "own", "home", "id", "unit"
     )
 
     def compare(table: pa.Table) -> pa.Table:
-        ids, asks = np.asarray(table.column("id")), np.asarray(table.column("asks"))
+        ids, home, own = (np.asarray(table.column(c)) for c in ("id", "home", "own"))
+        left, right = table.column("left")[0].as_py(), table.column("right")[0].as_py()
         unit = np.frombuffer(b"".join(table.column("unit").to_pylist()), np.float64).reshape(len(ids), -1)
-        left, right = ids[asks], ids[~asks]
-        a, b = np.nonzero(unit[asks] @ unit[~asks].T >= cosine)
-        other = left[a] != right[b]
-        a, b = a[other], b[other]
-        count = np.bincount(a, minlength=len(left))
+        # Vectors ask in their own cell only, so two copies from other cells need not meet.
+        sides = [(home, own == right)] if left == right else [
+            (home & (own == left), own == right), (~home & (own == left), home & (own == right))
+        ]
+        count, pairs = np.zeros(len(ids), np.int64), []
+        for asks, answers in sides:
+            x, y = np.flatnonzero(asks), np.flatnonzero(answers)
+            a, b = np.nonzero(unit[x] @ unit[y].T >= cosine)
+            a, b = x[a], y[b]
+            other = ids[a] != ids[b]
+            a, b = a[other], b[other]
+            count += np.bincount(a, minlength=len(ids))
+            if left != right:
+                count += np.bincount(b, minlength=len(ids))
+            pairs.append((ids[a], ids[b]))
+        a, b = (np.concatenate(side) for side in zip(*pairs))
         # Only a spanning star per component leaves the task, however dense its links are.
-        root = {int(i): int(i) for i in np.union1d(left[a], right[b])}
-        names = np.array(sorted(root), np.int64)
-        x, y = np.searchsorted(names, left[a]), np.searchsorted(names, right[b])
+        names = np.union1d(a, b)
+        x, y = np.searchsorted(names, a), np.searchsorted(names, b)
         least, before = np.arange(len(names)), None
         while before is None or (least != before).any():
             before = least.copy()
@@ -122,11 +143,11 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
             np.minimum.at(least, y, low)
             least = least[least]
         linked = np.zeros(len(names), np.int64)
-        asked = count > 0
-        linked[np.searchsorted(names, left[asked])] = count[asked]
+        asked = home & (count > 0)
+        linked[np.searchsorted(names, ids[asked])] = count[asked]
         return pa.table({"a": names, "b": names[least], "n": linked})
 
-    links = saved(sides.groupBy(*cells, "left", "right").applyInArrow(compare, "a long, b long, n long"), "near-vectors")
+    links = saved(met.groupBy(*cells, "left", "right").applyInArrow(compare, "a long, b long, n long"), "near-vectors")
     counts = links.groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("n"))
     parts = connected_components(links.select("a", "b").where("a <> b")).withColumnRenamed("node", "vec_id")
     return (
