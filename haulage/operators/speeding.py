@@ -71,23 +71,23 @@ def join_runs(runs: DataFrame, max_gap: _dt.timedelta = MAX_GAP) -> DataFrame:
 
     ``max_gap`` is at most a day, as neighbours are then in the same or in
     adjacent days. Only runs at a day's ends, two per vehicle and day at most,
-    are put in order.
+    are put in order; each of the others is an episode of its own.
     """
     if max_gap > _dt.timedelta(days=1):
         raise ValueError("max_gap may be one day at most")
     at_end = F.col("opens") | F.col("closes")
-    by_time = Window.partitionBy("vehicle_id").orderBy("started_at", "first_reading_id")
+    by_time = Window.partitionBy("vehicle_id", "_alone").orderBy("started_at", "first_reading_id")
     goes_on = (
         F.col("opens")
         & (F.date_diff("day", F.lag("day").over(by_time)) == 1)
         & F.lag("closes").over(by_time)
         & ~_apart(F.lag("ended_at").over(by_time), F.col("started_at"), max_gap)
     )
-    joined = (
-        runs.where(at_end)
+    return (
+        runs.withColumn("_alone", F.when(~at_end, F.col("first_reading_id")))
         .withColumn("_new", ~F.coalesce(goes_on, F.lit(False)))
         .withColumn("_episode", F.count_if("_new").over(by_time))
-        .groupBy("vehicle_id", "_episode")
+        .groupBy("vehicle_id", "_alone", "_episode")
         .agg(
             F.min_by("first_reading_id", F.struct("started_at", "first_reading_id")).alias("first_reading_id"),
             F.min("started_at").alias("started_at"),
@@ -95,9 +95,8 @@ def join_runs(runs: DataFrame, max_gap: _dt.timedelta = MAX_GAP) -> DataFrame:
             F.sum("readings").alias("readings"),
             F.max("top_speed_kmh").alias("top_speed_kmh"),
         )
+        .select("first_reading_id", "vehicle_id", "started_at", "ended_at", "readings", "top_speed_kmh")
     )
-    columns = ["first_reading_id", "vehicle_id", "started_at", "ended_at", "readings", "top_speed_kmh"]
-    return joined.select(*columns).unionByName(runs.where(~at_end).select(*columns))
 
 
 def speeding_episodes(

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulage.operators import speeding
@@ -43,6 +43,15 @@ def _changes(placed: DataFrame) -> DataFrame:
     )
 
 
+def _lowest_limit(spark: SparkSession, root: str, limit_kmh: int) -> int:
+    """The lowest limit that any runs in the sink were found with, this batch's included.
+
+    A sink that does not name it may hold runs at any speed.
+    """
+    marker = common.latest(spark, root)
+    return limit_kmh if marker is None else min(limit_kmh, int(marker.get("limit_kmh", -(2**31))))
+
+
 def stream_speeding_episodes(
     telemetry: DataFrame, root: str, checkpoint: str, limit_kmh: int = speeding.LIMIT_KMH,
     max_gap: _dt.timedelta = speeding.MAX_GAP, until_done: bool = True,
@@ -62,21 +71,22 @@ def stream_speeding_episodes(
         name = common.new_batch(days, root, batch_id)
         if name is None:
             return
-        # Used twice below; without the copy the state would be updated twice.
-        days = days.persist()
+        lowest = _lowest_limit(days.sparkSession, root, limit_kmh)
+        # A day that never had a fast reading has no runs now and none to replace. The others are
+        # used twice below; without the copy the state would be updated twice.
+        days = days.where(F.exists("readings", lambda r: r.speed_kmh > lowest)).persist()
         try:
-            # A day without fast readings has no runs.
             fast = days.where(F.exists("readings", lambda r: r.speed_kmh > limit_kmh))
             valid = fast.select("vehicle_id", "day", F.explode("readings").alias("r")).groupBy("vehicle_id", "day", "r.id").agg(
                 F.min(F.struct("r.received_at", "r.measured_at", "r.speed_kmh")).alias("v")
             ).select("vehicle_id", "id", "v.measured_at", "v.speed_kmh")
-            # Each day has a row without a run too, which replaces the runs it had before.
+            # Each of these days has a row without a run too, which replaces the runs it had before.
             runs = speeding.day_runs(valid, limit_kmh, max_gap).unionByName(days.select("vehicle_id", "day"), allowMissingColumns=True)
             folder = f"{root}/runs/{name}"
             runs.withColumn("batch", F.lit(name)).write.parquet(folder)
         finally:
             days.unpersist()
-        common.write_marker(days.sparkSession, root, name, {"runs": folder})
+        common.write_marker(days.sparkSession, root, name, {"runs": folder, "limit_kmh": str(lowest)})
 
     spark.createDataFrame([], CHANGES).write.mode("append").parquet(handed_on)
     first = common.run(
@@ -96,6 +106,6 @@ def current_episodes(spark: SparkSession, root: str, max_gap: _dt.timedelta = sp
     folders = [f"{root}/runs/{name}" for name in common.committed_names(spark, root)]
     schema = f"{speeding.RUNS}, batch string"
     runs = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
-    newest = runs.groupBy("vehicle_id", "day").agg(F.max("batch").alias("batch"))
-    kept = runs.where("first_reading_id is not null").join(newest, ["vehicle_id", "day", "batch"], "left_semi")
-    return speeding.join_runs(kept, max_gap)
+    newest_first = Window.partitionBy("vehicle_id", "day").orderBy(F.desc("batch"))
+    newest = runs.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
+    return speeding.join_runs(newest.where("first_reading_id is not null"), max_gap)

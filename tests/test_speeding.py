@@ -106,3 +106,31 @@ def test_a_batch_updates_its_state_once(spark, feed):
     assert readings.lastProgress.stateOperators[0].numRowsTotal == len({r[0] for r in feed})
     touched = {(r[COLUMNS.index("vehicle_id")], r[COLUMNS.index("measured_at")].date()) for r in feed}
     assert days.lastProgress.stateOperators[0].numRowsTotal == len(touched)
+
+
+def test_only_days_with_runs_to_keep_or_replace_are_written(spark):
+    root = config.new_run_dir(spark, "test-stream")
+    drops = [
+        # Vehicle 2 is never fast, and a reading without a vehicle belongs to no episode.
+        (90, [reading(1, 1, 10, 95), reading(2, 2, 10, 50), reading(3, None, 10, 120)], [1], {1}),
+        # With a higher limit, the run that was found before is one no more.
+        (100, [reading(4, 1, 90, 60), reading(5, 2, 20, 80)], [], {1}),
+        (100, [reading(6, 2, 30, 101)], [6], {1, 2}),
+    ]
+    for limit, rows, first_ids, written in drops:
+        spark.createDataFrame(rows, schemas.TELEMETRY).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        stream = read_stream(spark, f"{root}/landing", schemas.TELEMETRY)
+        speeding_episodes.stream_speeding_episodes(stream, f"{root}/sink", f"{root}/checkpoint", limit)
+        assert [r.first_reading_id for r in speeding_episodes.current_episodes(spark, f"{root}/sink").collect()] == first_ids
+        assert {r.vehicle_id for r in spark.read.parquet(f"{root}/sink/runs/*").collect()} == written
+
+
+def test_stored_runs_are_read_once(spark):
+    root = config.new_run_dir(spark, "test-stream")
+    rows = [reading(i, i % 3, 200 * i, 100) for i in range(9)]
+    spark.createDataFrame(rows, schemas.TELEMETRY).write.parquet(f"{root}/landing")
+    stream = read_stream(spark, f"{root}/landing", schemas.TELEMETRY)
+    speeding_episodes.stream_speeding_episodes(stream, f"{root}/sink", f"{root}/checkpoint")
+    episodes = speeding_episodes.current_episodes(spark, f"{root}/sink")
+    assert episodes._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+    assert sorted(map(tuple, episodes.collect())) == walked(rows)
