@@ -7,23 +7,23 @@ State, published per micro-batch under the sink folder:
 * ``docs``: the status documents, one per vehicle (seeded with every vehicle
   before the first batch, so vehicles without trips have documents too);
 * ``trip_log``: every trip row received, partitioned by a hash bucket of the
-  trip id, and ``vehicle_trips``: (vehicle, trip) pairs partitioned by a hash
-  bucket of the vehicle. Both are append-only, one folder per batch.
+  trip id. It is append-only, one folder per batch.
 
 Each batch merges its trips into the picks with ``max`` of the pick structs,
 which is O(batch) however many trips a vehicle already has: a later version
 of a trip replaces the earlier one, and a late trip with an older departure
 never changes the location. Only a re-send that moves a picked trip to another
 vehicle or departure time can invalidate a pick; for those rare trips the
-vehicles that had picked them are rebuilt from the logs, reading just the
-buckets their ids and vehicles hash to. Then only the vehicles with trips in the
-batch get new documents, and the documents are upserted by vehicle id.
+vehicles that had picked them are rebuilt from the log. Then only the vehicles
+with trips in the batch get new documents, and the documents are upserted by
+vehicle id.
 
-The ids and vehicles of one batch are broadcast, so the logs, picks and
-documents are scanned where they lie and only what matches is shuffled.
+The ids and vehicles of one batch are broadcast, so the log, picks and
+documents are scanned where they lie and only what matches is shuffled. Of
+earlier versions, a batch reads only when they came and where they put the trip.
 
 Every ``compact_every`` batches these are rewritten as one compacted copy of the
-two logs (one folder per bucket), and such copies are merged in turn (see
+log (one folder per bucket), and such copies are merged in turn (see
 ``common.due_for_compaction``). The batch's commit marker names the copies; later
 batches read them plus the batches after them, so a lookup lists few files.
 Older folders are left in place, unread.
@@ -40,12 +40,13 @@ from pyspark.sql import types as T
 
 from haulage import schemas
 from haulage.operators import feeds, snapshots
+from haulage.sources.versions import glob
 from haulage.streaming import common
 
 BUCKETS = 16
 _TRIP_LOG = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.TRIPS.fields)
-TRIP_LOG_SCHEMA = f"{_TRIP_LOG}, _vb int, batch string, _ib int"
-VEHICLE_TRIPS_SCHEMA = "vehicle_id bigint, id bigint, batch string, _vb int"
+TRIP_LOG_SCHEMA = f"{_TRIP_LOG}, batch string, _ib int"
+PLACE = "struct<received_at:timestamp_ntz,vehicle_id:bigint,departed_at:timestamp_ntz>"
 
 
 def _processing_time() -> F.Column:
@@ -79,10 +80,9 @@ def _newest_readings(telemetry: DataFrame, root: str, as_of: _dt.datetime) -> Da
     return telemetry.sparkSession.read.parquet(folder)
 
 
-def _read_log(spark: SparkSession, path: str, schema: str, batches: list[str],
-              bucket_col: str, buckets: list[int]) -> DataFrame:
-    """Rows of committed batches in the given buckets only (partition pruning)."""
-    return common.read_log(spark, path, schema, batches).where(F.col(bucket_col).isin(buckets))
+def _read_log(spark: SparkSession, root: str, batches: list[str], buckets: list[int]) -> DataFrame:
+    """Trip rows of committed batches in the given buckets only (partition pruning)."""
+    return common.read_log(spark, f"{root}/trip_log", TRIP_LOG_SCHEMA, batches).where(F.col("_ib").isin(buckets))
 
 
 def stream_vehicle_status(
@@ -112,30 +112,24 @@ def stream_vehicle_status(
         prev = common.latest(spark, root)
         logged = common.log_folders(spark, root, prev)
 
-        rows = batch.dropDuplicates(["id", "received_at"]).select(
-            *trip_cols, _bucket("id", buckets).alias("_ib"), _bucket("vehicle_id", buckets).alias("_vb")
-        )
-        rows.write.partitionBy("_ib").parquet(f"{root}/trip_log/batch={name}")
-        fresh = spark.read.schema(TRIP_LOG_SCHEMA.replace(", batch string", "")).parquet(
-            f"{root}/trip_log/batch={name}"
-        )
-        fresh.where(F.col("vehicle_id").isNotNull()).select("vehicle_id", "id", "_vb").distinct() \
-            .write.partitionBy("_vb").parquet(f"{root}/vehicle_trips/batch={name}")
+        rows = batch.dropDuplicates(["id", "received_at"]).select(*trip_cols, _bucket("id", buckets).alias("_ib"))
+        log_folder = f"{root}/trip_log/batch={name}"
+        rows.write.partitionBy("_ib").parquet(log_folder)
         batches = logged + [name]
 
-        # Every version of the trips this batch touched (their id buckets only).
-        id_buckets = [r[0] for r in fresh.select("_ib").distinct().collect()]
-        versions = _read_log(
-            spark, f"{root}/trip_log", TRIP_LOG_SCHEMA, batches, "_ib", id_buckets
-        ).join(
-            F.broadcast(fresh.select("id").distinct()), "id", "left_semi"
-        )
+        # The new versions whole, and the place that earlier ones gave to the same trips.
+        fresh = spark.read.schema(TRIP_LOG_SCHEMA.replace(", batch string", "")).parquet(log_folder)
         value = F.struct(*[c for c in trip_cols if c != "id"])
-        place = F.struct("received_at", "vehicle_id", "departed_at")
+        versions = fresh.where("id is not null").select("id", value.alias("cur"), F.lit(None).cast(PLACE).alias("old"))
+        if logged:
+            id_buckets = [int(b.rsplit("=", 1)[1]) for b in glob(spark, f"{log_folder}/_ib=*")]
+            earlier = _read_log(spark, root, logged, id_buckets).join(
+                F.broadcast(fresh.select("id").distinct()), "id", "left_semi"
+            )
+            place = F.struct("received_at", "vehicle_id", "departed_at")
+            versions = versions.unionByName(earlier.select("id", place.alias("old")), allowMissingColumns=True)
         per_id = versions.groupBy("id").agg(
-            F.max_by(value, "received_at").alias("cur"),
-            F.max_by(F.when(F.col("batch") != name, place), F.when(F.col("batch") != name,
-                     F.col("received_at"))).alias("old"),
+            F.max_by("cur", "cur.received_at").alias("cur"), F.max_by("old", "old.received_at").alias("old")
         )
         changed = per_id.where(
             F.col("old").isNull() | (F.col("cur.received_at") > F.col("old.received_at"))
@@ -160,7 +154,7 @@ def stream_vehicle_status(
             steady.unionByName(old_picks.join(F.broadcast(touched), "vehicle_id", "left_semi"))
         )
         if lost_ids:
-            rebuilt = _rebuild(spark, root, batches, lost_ids, buckets, trip_cols).persist()
+            rebuilt = _rebuild(spark, root, batches, lost_ids, buckets).persist()
             merged = merged.join(
                 F.broadcast(spark.createDataFrame([(v,) for v in lost_ids], "vehicle_id bigint")),
                 "vehicle_id", "left_anti",
@@ -200,34 +194,23 @@ def stream_vehicle_status(
 
 
 def _compact(spark: SparkSession, root: str, batches: list[str], label: str) -> str:
-    """Rewrite the logs of ``batches`` as one copy, one folder per bucket."""
-    for log, schema, bucket in (("trip_log", TRIP_LOG_SCHEMA, "_ib"),
-                                ("vehicle_trips", VEHICLE_TRIPS_SCHEMA, "_vb")):
-        rows = common.read_log(spark, f"{root}/{log}", schema, batches).drop("batch")
-        rows.repartition(bucket).write.partitionBy(bucket).parquet(f"{root}/{log}/batch={label}")
+    """Rewrite the log of ``batches`` as one copy, one folder per bucket."""
+    rows = common.read_log(spark, f"{root}/trip_log", TRIP_LOG_SCHEMA, batches).drop("batch")
+    rows.repartition("_ib").write.partitionBy("_ib").parquet(f"{root}/trip_log/batch={label}")
     return label
 
 
-def _rebuild(spark: SparkSession, root: str, batches: list[str], vehicle_ids: list[int],
-             buckets: int, trip_cols: list[str]) -> DataFrame:
+def _rebuild(spark: SparkSession, root: str, batches: list[str], vehicle_ids: list[int], buckets: int) -> DataFrame:
     """Picks of the given vehicles recomputed from every version of their trips.
 
     The list of vehicles is bounded by the re-sent trips of one micro-batch.
     """
-    wanted = spark.createDataFrame([(v,) for v in vehicle_ids], "vehicle_id bigint")
-    v_buckets = [r[0] for r in wanted.select(_bucket("vehicle_id", buckets)).distinct().collect()]
-    ids = _read_log(
-        spark, f"{root}/vehicle_trips", VEHICLE_TRIPS_SCHEMA, batches, "_vb", v_buckets
-    ).join(
-        F.broadcast(wanted), "vehicle_id", "left_semi"
-    ).select("id").distinct()
-    i_buckets = [r[0] for r in ids.select(_bucket("id", buckets)).distinct().collect()]
-    versions = _read_log(
-        spark, f"{root}/trip_log", TRIP_LOG_SCHEMA, batches, "_ib", i_buckets
-    ).join(
-        F.broadcast(ids), "id", "left_semi"
-    ).select(*trip_cols)
-    current = feeds.current_trips(versions).join(F.broadcast(wanted), "vehicle_id", "left_semi")
+    wanted = F.broadcast(spark.createDataFrame([(v,) for v in vehicle_ids], "vehicle_id bigint"))
+    log = common.read_log(spark, f"{root}/trip_log", TRIP_LOG_SCHEMA, batches)
+    ids = log.join(wanted, "vehicle_id", "left_semi").select("id").distinct()
+    id_buckets = [r[0] for r in ids.select(_bucket("id", buckets)).distinct().collect()]
+    versions = _read_log(spark, root, batches, id_buckets).join(F.broadcast(ids), "id", "left_semi")
+    current = feeds.current_trips(versions.drop("batch", "_ib")).join(wanted, "vehicle_id", "left_semi")
     return snapshots.trip_picks(current)
 
 

@@ -168,6 +168,32 @@ def test_status_documents_follow_corrections_and_keep_idle_vehicles(spark):
     assert locations == {1: "Y", 2: "X", 3: "Base"}
 
 
+def test_status_stream_reads_only_the_place_of_earlier_versions(spark, monkeypatch):
+    read = []
+
+    def noted(spark, path, schema, folders, read_log=common.read_log):
+        read.append((path.rsplit("/", 1)[-1], len(folders)))
+        return read_log(spark, path, schema, folders)
+
+    monkeypatch.setattr(common, "read_log", noted)
+    vehicles = spark.createDataFrame(_rows(schemas.VEHICLES, [dict(id=v, plate=str(v)) for v in (1, 2)], {}), schemas.VEHICLES)
+    drivers = spark.createDataFrame([], schemas.DRIVERS)
+    trip = lambda id, vehicle, to, got: dict(
+        id=id, vehicle_id=vehicle, departed_at=ts("2024-01-10 00:00:00"), destination=to, received_at=got and ts(f"2024-01-{got} 00:00:00"))
+    drops = [_rows(schemas.TRIPS, rows, {}) for rows in (
+        # A trip without an id or an arrival time is never a vehicle's place.
+        [trip(1, 1, "X", 20), trip(1, 1, "X", 20), trip(None, 2, "N", 20), trip(5, 2, "M", None)],
+        [trip(1, 1, "old", 19), trip(2, 2, "Y", 21)],
+        [],
+        [trip(1, 1, "Z", 22), trip(2, None, "Y", 22)],
+    )]
+    sink = _drive(spark, schemas.TRIPS, drops, lambda s, sink, cp: vehicle_status.stream_vehicle_status(
+        s, vehicles, drivers, None, AS_OF, sink, cp))
+    assert {r.vehicle_id: r.location for r in vehicle_status.current_documents(spark, sink).collect()} == {1: "Z", 2: "Base"}
+    # Each later batch looks at the earlier ones once; the last also rebuilds vehicle 2, in two steps.
+    assert read == [("trip_log", 1), ("trip_log", 2), ("trip_log", 3), ("trip_log", 4), ("trip_log", 4)]
+
+
 def test_csv_stream_merges_incrementally_and_catches_up(spark):
     from haulage.plans import ingest
     from haulage.streaming import csv_drops as csv_stream
